@@ -15,13 +15,14 @@ ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( 00:00:00)?$"
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def parse_number(c: Column) -> Column:
+def parse_number(c: Column, stripped: bool = False) -> Column:
     """Trimmed text read as a decimal numeral, as double; anything else is null.
 
     A plain cast would accept ``NaN``, ``Infinity`` or ``12d``, so the text is
     checked against :data:`NUMERAL_PATTERN` first. ``1,204`` and ``61,95`` are null.
+    ``stripped`` says the text is already trimmed.
     """
-    t = strip_text(c)
+    t = c if stripped else strip_text(c)
     return F.when(t.rlike(NUMERAL_PATTERN), t.try_cast("double"))
 
 
@@ -30,9 +31,9 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def parse_iso_date(c: Column) -> Column:
+def parse_iso_date(c: Column, stripped: bool = False) -> Column:
     """``yyyy-MM-dd`` (optionally `` 00:00:00``) as a date; impossible dates are null."""
-    t = strip_text(c)
+    t = c if stripped else strip_text(c)
     return F.when(
         t.rlike(ISO_DATE_PATTERN),
         _ymd(F.regexp_extract(t, ISO_DATE_PATTERN, 1), F.regexp_extract(t, ISO_DATE_PATTERN, 2),
@@ -40,9 +41,9 @@ def parse_iso_date(c: Column) -> Column:
     )
 
 
-def parse_day_first_date(c: Column) -> Column:
+def parse_day_first_date(c: Column, stripped: bool = False) -> Column:
     """``d/M/yyyy`` as a date (``1/4/2023`` and ``01/04/2023`` are 1 April); else null."""
-    t = strip_text(c)
+    t = c if stripped else strip_text(c)
     return F.when(
         t.rlike(DAY_FIRST_PATTERN),
         _ymd(F.regexp_extract(t, DAY_FIRST_PATTERN, 3), F.regexp_extract(t, DAY_FIRST_PATTERN, 2),
@@ -50,9 +51,9 @@ def parse_day_first_date(c: Column) -> Column:
     )
 
 
-def parse_date(c: Column, style: str) -> Column:
+def parse_date(c: Column, style: str, stripped: bool = False) -> Column:
     if style == "iso":
-        return parse_iso_date(c)
+        return parse_iso_date(c, stripped)
     if style == "day_first":
-        return parse_day_first_date(c)
+        return parse_day_first_date(c, stripped)
     raise ValueError(f"unknown date style {style!r}")

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: ASCII controls, separators (space, no-break space, ...), NEL.
-WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
-_EDGE_WS = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# Unicode white space: tab to carriage return, the file/group/record/unit
+# separators, next line, and every space separator (Zs), line and paragraph
+# separator (Zl, Zp) - no-break space and ideographic space included.
+WHITE_SPACE_CODE_POINTS = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x20)) + [0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def _col(c: Column | str) -> Column:
@@ -17,9 +22,10 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space of any Unicode kind; null stays null.
 
-    ``trim`` only removes ASCII spaces, which leaves tabs and no-break spaces.
+    Plain ``trim`` only removes spaces, which leaves tabs and no-break spaces; a
+    character-set ``btrim`` is much cheaper than an anchored regular expression.
     """
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
@@ -35,4 +41,6 @@ def title_case(c: Column | str) -> Column:
     capitalised = F.transform(
         runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
     )
-    return F.array_join(capitalised, "")
+    # Text made only of letters and plain spaces takes the cheap built-in path:
+    # there the two rules agree, and most categories look like that.
+    return F.when(col.rlike(r"^[\p{L} ]*$"), F.initcap(col)).otherwise(F.array_join(capitalised, ""))

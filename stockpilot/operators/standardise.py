@@ -23,20 +23,24 @@ DELIVERY_ORDER = ("received_at", "source_row")
 def standardise(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """One standard row per raw row: trimmed text, parsed date and numbers, constant
     currency and region (the feed's own region cell is ignored), provenance kept.
+
+    Cells are trimmed once in a first projection and parsed in a second; the
+    optimizer keeps the two apart because the trimmed values are used twice.
     """
     m = spec.columns
-    cols = {}
-    for name in _TEXT:
-        cols[name] = strip_text(F.col(m[name]))
-    cols["date"] = parse_date(F.col(m["date"]), spec.date_style)
+    cells = [m[c] for c in (*_TEXT, "date", *_NUMBERS)]
+    trimmed = df.select(
+        "source_file", "source_row", "received_at", *[strip_text(F.col(c)).alias(c) for c in cells])
+    cols = {name: F.col(m[name]) for name in _TEXT}
+    cols["date"] = parse_date(F.col(m["date"]), spec.date_style, stripped=True)
     for name in _NUMBERS:
-        cols[name] = parse_number(F.col(m[name]))
+        cols[name] = parse_number(F.col(m[name]), stripped=True)
     cols["currency"] = F.lit(spec.currency)
     cols["region"] = F.lit(spec.region)
     cols["source_file"] = F.col("source_file")
     cols["source_row"] = F.col("source_row").cast("long")
     cols["received_at"] = F.col("received_at")
-    return df.select(*[cols[c].alias(c) for c in STANDARD_COLUMNS])
+    return trimmed.select(*[cols[c].alias(c) for c in STANDARD_COLUMNS])
 
 
 def standardise_australia(df: DataFrame) -> DataFrame:
@@ -92,12 +96,13 @@ def dedup_first(placeable: DataFrame) -> DataFrame:
     collapses copies before the shuffle: a key repeated millions of times costs
     one row per map task, not one giant window partition.
     """
-    rest = [c for c in STANDARD_COLUMNS if c not in KEY]
-    first = F.min_by(F.struct(*rest), F.struct(*DELIVERY_ORDER)).alias("kept")
+    rest = [c for c in STANDARD_COLUMNS if c not in KEY and c not in DELIVERY_ORDER]
+    # The struct starts with the delivery order, so its minimum is the first row.
+    first = F.min(F.struct(*DELIVERY_ORDER, *rest)).alias("kept")
     return (
         placeable.groupBy(*KEY)
         .agg(first)
-        .select(*[F.col(c) for c in KEY], *[F.col("kept")[c].alias(c) for c in rest])
+        .select(*[F.col(c) for c in KEY], *[F.col("kept")[c].alias(c) for c in (*DELIVERY_ORDER, *rest)])
         .select(*STANDARD_COLUMNS)
     )
 

@@ -41,10 +41,13 @@ class CleaningRun:
 
 def enrich(dedup: DataFrame, rates: DataFrame, bands: RiskBands = RiskBands()) -> DataFrame:
     """Every derived column of the fact table plus the audit flags."""
+    # Window order matters for sorting: the month median sorts by (sku, region,
+    # month), which already serves the per-series and per-SKU windows after it;
+    # only the date-ordered metrics need one more sort.
     df = cleaning.partition_by_sku(dedup)
-    df = cleaning.repair_category(df)
     df = cleaning.impute_units(df)
     df = cleaning.impute_inventory(df)
+    df = cleaning.repair_category(df)
     df = cleaning.normalise_currency(df, rates)
     df = df.select("*", *calendar_columns(F.col("date")))
     df = metrics.rolling_average(df)
