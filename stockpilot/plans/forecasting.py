@@ -56,3 +56,17 @@ def forecast_backtest_seasonal_index(spark: SparkSession, base_dir: str) -> Data
 
 def forecast_rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.rolling_origin_backtest(_fact(spark, base_dir))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend × yearly-season forecasts with 80% intervals, one model per series."""
+    from ..operators.trend_season import demand_forecast as forecast
+
+    return forecast(_fact(spark, base_dir))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out accuracy and interval hits of the trend × season model."""
+    from ..operators.trend_season import backtest
+
+    return backtest(_fact(spark, base_dir))
