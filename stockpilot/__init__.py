@@ -6,4 +6,13 @@ forecasts into a replenishment plan. Every public function is lazy: it takes
 and returns DataFrames (or Columns) and leaves execution to Catalyst.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run as Python inside tasks (workbook parsing, per-series
+# model fits) travel with the job, pickled by value, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config", "functions", "operators", "sources", "plans", "streaming"]
