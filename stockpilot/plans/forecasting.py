@@ -70,3 +70,10 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.trend_season import backtest
 
     return backtest(_fact(spark, base_dir))
+
+
+def demand_forecast_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-series outcome of the trend × season forecast run."""
+    from ..operators.trend_season import forecast_status
+
+    return forecast_status(_fact(spark, base_dir))
