@@ -164,9 +164,12 @@ def forecast_average(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_run_summary(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    f = forecasts.agg(F.count(F.lit(1)).alias("forecast_rows"), F.countDistinct("sku").alias("forecast_skus"))
-    a = actuals.agg(F.count(F.lit(1)).alias("actual_rows"))
-    return f.crossJoin(a)
+    """Forecast rows, forecast SKUs and actual rows in one row (zeros when empty)."""
+    from .reports import one_row
+
+    f = one_row(forecasts, F.count(F.lit(1)).alias("forecast_rows"), F.countDistinct("sku").alias("forecast_skus"))
+    a = one_row(actuals, F.count(F.lit(1)).alias("actual_rows"))
+    return forecasts.sparkSession.range(1).select(f.alias("f"), a.alias("a")).select("f.*", "a.*")
 
 
 def dashboard_feed(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:

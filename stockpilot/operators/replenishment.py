@@ -9,7 +9,6 @@ floored stock is ``u − min(0, running min of u)``, so no per-row loop is neede
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,8 +264,8 @@ def policy_what_if(positions: DataFrame, forecasts: DataFrame, lead_times: DataF
     """Plan outcomes for every (target, safety) pair, from one projection.
 
     The stock projection does not depend on the policy, so it runs once; the
-    first month below each safety value is one extra aggregate column. The
-    scenario grid (a fixed handful of rows) is broadcast against the positions.
+    first month below each safety value is one extra aggregate column. Each
+    position row is expanded into the fixed handful of scenarios in place.
     """
     kept = kept_positions(positions)
     proj = stock_projection(positions_with_forecast(kept, forecasts), policy)
@@ -276,14 +275,15 @@ def policy_what_if(positions: DataFrame, forecasts: DataFrame, lead_times: DataF
     breaches = proj.groupBy(*SERIES).agg(
         F.min(F.when(F.col("stock_end") <= 0, F.col("date"))).alias("projected_stockout"), *firsts)
     inputs = supplier_terms(kept, lead_times, moqs, policy).join(breaches, list(SERIES), "inner")
-    spark = positions.sparkSession
-    grid = spark.createDataFrame([(float(t), sv) for t in targets for sv in safeties],
-                                 "target_cover_months double, safety_stock_months double")
+    grid = F.array(*[F.struct(F.lit(float(t)).alias("target_cover_months"),
+                              F.lit(sv).alias("safety_stock_months"))
+                     for t in targets for sv in safeties])
     below = None
     for i, sv in enumerate(safeties):
         cond = F.col("safety_stock_months") == F.lit(sv)
         below = F.when(cond, F.col(f"_below_{i}")) if below is None else below.when(cond, F.col(f"_below_{i}"))
-    scen = inputs.crossJoin(F.broadcast(grid)).withColumn("below_safety_date", below)
+    scen = inputs.withColumn("_s", F.explode(grid)).select("*", "_s.*").drop("_s").withColumn(
+        "below_safety_date", below)
     decided = _decide(scen, policy, F.col("target_cover_months"), F.col("safety_stock_months"))
     needed = F.col("order_needed")
     return decided.groupBy("target_cover_months", "safety_stock_months").agg(
@@ -297,28 +297,33 @@ def policy_what_if(positions: DataFrame, forecasts: DataFrame, lead_times: DataF
 
 def input_validation(positions: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Counts of each kind of problem in the supplied positions and forecasts."""
+    from .reports import one_row
+
     checks = position_checks(positions)
     full_row = F.struct(*[F.col(c) for c in POSITION_COLUMNS])
-    pos = positions.agg(F.count(F.lit(1)).alias("_n"), F.countDistinct(full_row).alias("_d"))
-    by_series = checks.agg(
+    pos = one_row(positions, F.count(F.lit(1)).alias("_n"), F.countDistinct(full_row).alias("_d"))
+    by_series = one_row(
+        checks,
         F.count_if(F.col("conflicting")).alias("conflicting_positions"),
         F.count_if(F.col("null_inventory")).alias("null_inventory"),
     )
     pos_keys = positions.select(*SERIES).distinct()
     fc_keys = forecasts.select(*SERIES).distinct()
-    no_fc = pos_keys.join(fc_keys, list(SERIES), "left_anti").agg(
-        F.count(F.lit(1)).alias("position_without_forecast"))
-    no_pos = fc_keys.join(pos_keys, list(SERIES), "left_anti").agg(
-        F.count(F.lit(1)).alias("forecast_without_position"))
+    no_fc = one_row(pos_keys.join(fc_keys, list(SERIES), "left_anti"),
+                    F.count(F.lit(1)).alias("position_without_forecast"))
+    no_pos = one_row(fc_keys.join(pos_keys, list(SERIES), "left_anti"),
+                     F.count(F.lit(1)).alias("forecast_without_position"))
     per_month = forecasts.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("_k"))
-    repeated = per_month.agg(F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0))
-                             .cast("long").alias("repeated_forecast_month"))
-    short = per_month.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_m")).agg(
-        F.count_if(F.col("_m") < 6).alias("short_forecast"))
+    repeated = one_row(per_month, F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0))
+                       .cast("long").alias("repeated_forecast_month"))
+    months = per_month.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_m"))
+    short = one_row(months, F.count_if(F.col("_m") < 6).alias("short_forecast"))
     ok_bounds = ((F.col("forecast_low") >= 0) & (F.col("forecast_low") <= F.col("forecast_units"))
                  & (F.col("forecast_units") <= F.col("forecast_high")))
-    bounds = forecasts.agg(F.count_if(~F.coalesce(ok_bounds, F.lit(False))).alias("bounds_violation"))
-    one = reduce(lambda a, b: a.crossJoin(b), [pos, by_series, no_fc, no_pos, repeated, short, bounds])
+    bounds = one_row(forecasts, F.count_if(~F.coalesce(ok_bounds, F.lit(False))).alias("bounds_violation"))
+    parts = [pos, by_series, no_fc, no_pos, repeated, short, bounds]
+    one = positions.sparkSession.range(1).select(*[p.alias(f"p{i}") for i, p in enumerate(parts)]).select(
+        *[f"p{i}.*" for i in range(len(parts))])
     one = one.withColumn("repeated_position_rows", F.col("_n") - F.col("_d"))
     names = ["repeated_position_rows", "conflicting_positions", "null_inventory", "position_without_forecast",
              "forecast_without_position", "repeated_forecast_month", "short_forecast", "bounds_violation"]

@@ -14,14 +14,23 @@ from ..schemas import SNAPSHOT_COLUMNS
 SERIES = ("sku", "region")
 
 
+def latest_date(fact: DataFrame) -> F.Column:
+    """The table-wide largest date as a scalar subquery."""
+    return fact.select(F.max("date")).scalar()
+
+
+def one_row(df: DataFrame, *aggs: F.Column) -> F.Column:
+    """Several aggregates of ``df`` as one struct-valued scalar subquery."""
+    return df.agg(F.struct(*aggs).alias("_r")).scalar()
+
+
 def latest_period(fact: DataFrame) -> DataFrame:
     """Rows whose date equals the largest date of the whole table.
 
-    The one-row maximum is broadcast (its size is fixed), so this is a map-side
-    semi join; a series without a row on that exact date drops out.
+    The maximum is an uncorrelated scalar subquery evaluated once; a series
+    without a row on that exact date drops out.
     """
-    latest = fact.agg(F.max("date").alias("_latest"))
-    return fact.join(F.broadcast(latest), F.col("date") == F.col("_latest"), "inner").drop("_latest")
+    return fact.where(F.col("date") == latest_date(fact))
 
 
 def monthly_summary(fact: DataFrame, rounded: bool = True) -> DataFrame:
@@ -157,11 +166,13 @@ def audit_quality(standard: DataFrame, enriched: DataFrame) -> DataFrame:
     ``enriched`` is the deduplicated, repaired frame with its audit flags.
     """
     bad = F.col("sku").isNull() | (F.col("sku") == "") | F.col("date").isNull()
-    inputs = standard.agg(
+    inputs = one_row(
+        standard,
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(bad).alias("rows_set_aside"),
     )
-    kept = enriched.agg(
+    kept = one_row(
+        enriched,
         F.count(F.lit(1)).alias("_dedup_rows"),
         F.count_if(F.col("units_missing_before")).alias("missing_units_before"),
         F.count_if(F.col("units_sold").isNull()).alias("missing_units_after"),
@@ -170,7 +181,8 @@ def audit_quality(standard: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("inventory_filled")).alias("missing_inventory_before"),
         F.countDistinct("currency").alias("currencies"),
     )
-    return inputs.crossJoin(kept).select(
+    spark = standard.sparkSession
+    return spark.range(1).select(inputs.alias("i"), kept.alias("k")).select("i.*", "k.*").select(
         "rows_in", "rows_set_aside",
         (F.col("rows_in") - F.col("rows_set_aside") - F.col("_dedup_rows")).alias("duplicates_removed"),
         "missing_units_before", "missing_units_after", "categories_fixed", "bad_categories_after",
@@ -236,14 +248,9 @@ def series_gap_report(fact: DataFrame) -> DataFrame:
 def stale_series(fact: DataFrame) -> DataFrame:
     """Series whose last row is before the table's latest date, and by how many months."""
     last = fact.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
-    latest = fact.agg(F.max("date").alias("_latest"))
-    return (
-        last.crossJoin(F.broadcast(latest))
-        .where(F.col("last_date") < F.col("_latest"))
-        .select(*SERIES, "last_date",
-                (month_index(F.col("_latest")) - month_index(F.col("last_date"))).cast("int")
-                .alias("months_behind"))
-    )
+    latest = latest_date(fact)
+    return last.where(F.col("last_date") < latest).select(
+        *SERIES, "last_date", (month_index(latest) - month_index(F.col("last_date"))).cast("int").alias("months_behind"))
 
 
 def approx_distinct_series_by_region(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
