@@ -82,7 +82,7 @@ def future_calendar(series: DataFrame, horizon: int = FORECAST_HORIZON) -> DataF
              F.add_months(F.trunc("last_date", "MM"), F.col("step")).alias("date"))
 
 
-def fit_seasonal_index(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def fit_seasonal_index(rows: DataFrame, keys: tuple[str, ...], carry: tuple[str, ...] = ()) -> DataFrame:
     """Fit trend × monthly index for every group of ``keys``.
 
     ``rows`` has the keys, ``date`` and ``y`` (nulls ignored). Returns one row per
@@ -90,10 +90,11 @@ def fit_seasonal_index(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     ``t = year·12 + month``), ``s`` (sample deviation of ``y − trend·index``; 0
     under two rows) and ``idx`` (calendar month → index). Sums of ``t``, ``y``,
     ``t²`` and ``t·y`` are integers for whole-unit demand, so the closed form is
-    exact in double precision.
+    exact in double precision. Columns named in ``carry`` are constant per group
+    and are passed through.
     """
     obs = rows.where(F.col("y").isNotNull()).select(
-        *keys, "y", month_index(F.col("date")).cast("double").alias("t"),
+        *keys, *carry, "y", month_index(F.col("date")).cast("double").alias("t"),
         F.month("date").alias("m"))
     w = Window.partitionBy(*keys)
     wm = Window.partitionBy(*keys, "m")
@@ -117,45 +118,62 @@ def fit_seasonal_index(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             F.coalesce(F.stddev_samp("resid"), F.lit(0.0)).alias("s"),
             F.count(F.lit(1)).alias("n_fit"),
             F.map_from_entries(F.collect_set(F.struct("m", "idx"))).alias("idx"),
+            *[F.first(c).alias(c) for c in carry],
         )
         .where(F.col("n_fit") >= 2)
     )
 
 
+def _bounds(p: Column, s: Column, z: float) -> list[Column]:
+    spread = F.lit(z) * s
+    return [
+        round_half_even_int(F.greatest(F.lit(0.0), p)).alias("forecast_units"),
+        round_half_even_int(F.greatest(F.lit(0.0), p - spread)).alias("forecast_low"),
+        round_half_even_int(F.greatest(F.lit(0.0), p + spread)).alias("forecast_high"),
+    ]
+
+
+def _point(date: Column) -> Column:
+    """``round6(trend(t) × index(month))`` for a fitted model row and a date."""
+    t = month_index(date).cast("double")
+    index = F.coalesce(F.try_element_at(F.col("idx"), F.month(date)), F.lit(1.0))
+    return round_scaled((F.col("a") + F.col("b") * t) * index, 6)
+
+
 def predict_seasonal_index(targets: DataFrame, model: DataFrame, keys: tuple[str, ...],
                            z: float = INTERVAL_Z80) -> DataFrame:
     """Rounded forecast and interval for each target ``date`` of a fitted group.
 
-    ``p = round6(trend(t) × index(month))``; units, low and high are
-    ``max(0, p)``, ``max(0, p − z·s)`` and ``max(0, p + z·s)`` rounded half to even.
+    Units, low and high are ``max(0, p)``, ``max(0, p − z·s)`` and
+    ``max(0, p + z·s)`` rounded half to even.
     """
     j = targets.join(model, list(keys), "inner")
-    t = month_index(F.col("date")).cast("double")
-    index = F.coalesce(F.try_element_at(F.col("idx"), F.month("date")), F.lit(1.0))
-    p = round_scaled((F.col("a") + F.col("b") * t) * index, 6)
-    spread = F.lit(z) * F.col("s")
-    return j.select(
-        "*",
-        round_half_even_int(F.greatest(F.lit(0.0), p)).alias("forecast_units"),
-        round_half_even_int(F.greatest(F.lit(0.0), p - spread)).alias("forecast_low"),
-        round_half_even_int(F.greatest(F.lit(0.0), p + spread)).alias("forecast_high"),
-    ).drop("a", "b", "s", "idx", "n_fit")
+    return j.select("*", *_bounds(_point(F.col("date")), F.col("s"), z)).drop("a", "b", "s", "idx", "n_fit")
 
 
 def demand_forecast_seasonal_index(fact: DataFrame, horizon: int = FORECAST_HORIZON,
-                                   n: int = MIN_HISTORY_ROWS) -> DataFrame:
+                                   n: int = MIN_HISTORY_ROWS, z: float = INTERVAL_Z80) -> DataFrame:
     """Six-month forecast per forecastable series from trend × monthly index.
 
-    One forecast per (sku, region) even when the series carries two labels; the
-    labels come from its latest row.
+    One pass keyed by series: row counts, last date and the latest row's labels
+    are window aggregates over the history, the model is one grouped fit, and
+    the future months are generated from each model row. One forecast per
+    (sku, region) even when the series carries two labels.
     """
-    summary = series_summary(fact).where(F.col("n_rows") >= n)
-    model = fit_seasonal_index(series_history(fact).withColumnRenamed("ds", "date"), SERIES)
-    cal = future_calendar(summary, horizon).join(
-        summary.select(*SERIES, "product_name", "category"), list(SERIES))
-    out = predict_seasonal_index(cal, model, SERIES)
-    return out.select("sku", "region", "product_name", "category", "date", "forecast_units",
-                      "forecast_low", "forecast_high")
+    w = Window.partitionBy(*SERIES)
+    labelled = fact.select(
+        "sku", "region", "date",
+        clip_lower(F.col("units_sold").cast("double"), 0.0).alias("y"),
+        F.count(F.lit(1)).over(w).alias("_n_rows"),
+        F.max("date").over(w).alias("_last"),
+        F.max_by(F.struct("product_name", "category"), "date").over(w).alias("_labels"),
+    ).where(F.col("_n_rows") >= n)
+    model = fit_seasonal_index(labelled, SERIES, carry=("_last", "_labels"))
+    future = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")).withColumn(
+        "date", F.add_months(F.trunc("_last", "MM"), F.col("_step")))
+    return future.select(
+        "sku", "region", F.col("_labels.product_name").alias("product_name"),
+        F.col("_labels.category").alias("category"), "date", *_bounds(_point(F.col("date")), F.col("s"), z))
 
 
 def forecast_average(forecasts: DataFrame) -> DataFrame:

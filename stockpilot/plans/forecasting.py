@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forecast as fc
-from .sales_planning import load_run
+from .sales_planning import load_run, shared_fact
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def forecast_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = shared_fact(spark, base_dir)
     return fc.forecast_run_summary(fc.demand_forecast_seasonal_index(fact), fc.forecast_actuals(fact))
 
 
 def forecast_dashboard_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact(spark, base_dir)
+    fact = shared_fact(spark, base_dir)
     return fc.dashboard_feed(fc.forecast_actuals(fact), fc.demand_forecast_seasonal_index(fact))
 
 

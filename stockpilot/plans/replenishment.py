@@ -11,7 +11,7 @@ from ..config import DEFAULT_POLICY, Policy
 from ..operators import forecast as fc
 from ..operators import replenishment as rp
 from ..sources import read_table
-from .sales_planning import load_run
+from .sales_planning import shared_fact
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,13 @@ def supplied_inputs(spark: SparkSession, base_dir: str) -> PlannerInputs:
 
 
 def built_inputs(spark: SparkSession, base_dir: str) -> PlannerInputs:
-    """Positions and forecasts derived from the raw feeds (seasonal-index model)."""
-    fact = load_run(spark, base_dir).fact
-    forecasts = fc.demand_forecast_seasonal_index(fact)
+    """Positions and forecasts derived from the raw feeds (seasonal-index model).
+
+    The fact table and the forecasts each feed two branches, so both are
+    checkpointed once.
+    """
+    fact = shared_fact(spark, base_dir)
+    forecasts = fc.demand_forecast_seasonal_index(fact).checkpoint(eager=True)
     positions = rp.inventory_position_build(fact, fc.forecast_average(forecasts))
     return PlannerInputs(positions, forecasts, read_table(spark, base_dir, "lead_times"),
                          read_table(spark, base_dir, "moqs"))
@@ -121,7 +125,7 @@ def planner_input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inventory_position_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = load_run(spark, base_dir).fact
+    fact = shared_fact(spark, base_dir)
     return rp.inventory_position_build(fact, fc.forecast_average(fc.demand_forecast_seasonal_index(fact)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import FEEDS
 from ..operators import reports
 from ..sources import read_table
-from .sales_planning import load_run, sales_planning_alt
+from .sales_planning import load_run, sales_planning_alt, shared_fact
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,15 +30,15 @@ def regional_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_period_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_period(_fact(spark, base_dir))
+    return reports.latest_period(shared_fact(spark, base_dir))
 
 
 def inventory_risk_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.inventory_risk_snapshot(_fact(spark, base_dir))
+    return reports.inventory_risk_snapshot(shared_fact(spark, base_dir))
 
 
 def most_at_risk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return reports.most_at_risk(_fact(spark, base_dir), k)
+    return reports.most_at_risk(shared_fact(spark, base_dir), k)
 
 
 def top_skus_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -46,11 +46,11 @@ def top_skus_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 
 def risk_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_distribution(_fact(spark, base_dir))
+    return reports.risk_distribution(shared_fact(spark, base_dir))
 
 
 def risk_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_counts(_fact(spark, base_dir))
+    return reports.risk_counts(shared_fact(spark, base_dir))
 
 
 def rows_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def audit_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = load_run(spark, base_dir)
+    run = load_run(spark, base_dir).materialized()
     return reports.quality_audit_report(
         reports.audit_totals(run.fact),
         reports.audit_quality(run.standard, run.enriched),
@@ -100,7 +100,7 @@ def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.stale_series(_fact(spark, base_dir))
+    return reports.stale_series(shared_fact(spark, base_dir))
 
 
 def approx_distinct_series_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

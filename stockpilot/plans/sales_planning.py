@@ -38,6 +38,16 @@ class CleaningRun:
     def fact(self) -> DataFrame:
         return fact_columns(self.enriched)
 
+    def materialized(self) -> "CleaningRun":
+        """The same run with the enriched rows checkpointed to the shared folder.
+
+        Jobs that read the fact table from several branches (a latest-date
+        subquery, forecasts plus positions, several audits) then compute the
+        cleaning once instead of once per branch.
+        """
+        return CleaningRun(self.standard, self.set_aside, self.placeable, self.dedup,
+                           self.enriched.checkpoint(eager=True))
+
 
 def enrich(dedup: DataFrame, rates: DataFrame, bands: RiskBands = RiskBands()) -> DataFrame:
     """Every derived column of the fact table plus the audit flags."""
@@ -72,6 +82,11 @@ def load_run(spark: SparkSession, base_dir: str) -> CleaningRun:
     return clean(read_feeds(spark, base_dir), read_table(spark, base_dir, "fx_rates"))
 
 
+def shared_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table computed once and checkpointed, for jobs with several branches."""
+    return load_run(spark, base_dir).materialized().fact
+
+
 def sales_planning_alt(enriched: DataFrame) -> DataFrame:
     """Second published variant: no rate column, colour-prefixed risk labels.
 
