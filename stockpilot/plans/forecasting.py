@@ -77,3 +77,33 @@ def demand_forecast_status(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.trend_season import forecast_status
 
     return forecast_status(_fact(spark, base_dir))
+
+
+def forecast_accuracy_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out accuracy of both forecast models per region and category.
+
+    Both backtests score each series' last six rows; their per-series sums are
+    rolled up by the series' latest category, so a planner can see which model
+    serves which segment better (lower WAPE, coverage nearer 80%).
+    """
+    from pyspark.sql import functions as F
+
+    from ..operators.trend_season import backtest
+
+    fact = shared_fact(spark, base_dir)
+    labels = fc.series_summary(fact).select("sku", "region", "category")
+    parts = [backtest(fact).withColumn("model", F.lit("trend_season")),
+             fc.backtest_seasonal_index(fact).withColumn("model", F.lit("seasonal_index"))]
+    scored = parts[0].unionByName(parts[1]).join(labels, ["sku", "region"])
+    g = scored.groupBy("region", "category", "model").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("holdout_rows").alias("holdout_rows"),
+        F.sum("abs_error_sum").alias("abs_error_sum"),
+        F.sum("actual_sum").alias("actual_sum"),
+        F.sum("inside").alias("inside"),
+    )
+    return g.select(
+        "region", "category", "model", "series", "holdout_rows",
+        F.when(F.col("actual_sum") != 0, F.col("abs_error_sum") / F.col("actual_sum")).alias("wape"),
+        F.when(F.col("holdout_rows") > 0, F.col("inside") / F.col("holdout_rows")).alias("coverage"),
+    )

@@ -192,3 +192,15 @@ def test_end_to_end_plan_uses_built_positions(spark, sf001):
     kept = built.where("current_inventory is not null")
     assert plan.count() == kept.count()
     assert plan.where("order_qty % moq != 0 and order_qty != 0").count() == 0
+
+
+def test_accuracy_by_category_adds_up_the_backtests(spark, sf001):
+    from stockpilot.operators import forecast as fc
+    from stockpilot.plans import forecasting
+
+    acc = forecasting.forecast_accuracy_by_category(spark, sf001)
+    rows = acc.where("model = 'seasonal_index'").agg(F.sum("holdout_rows"), F.sum("series")).first()
+    bt = fc.backtest_seasonal_index(load_run(spark, sf001).fact)
+    assert rows[0] == bt.agg(F.sum("holdout_rows")).first()[0]
+    assert rows[1] == bt.count()
+    assert acc.where("coverage < 0 or coverage > 1 or wape < 0").count() == 0
