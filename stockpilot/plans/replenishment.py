@@ -11,7 +11,7 @@ from ..config import DEFAULT_POLICY, Policy
 from ..operators import forecast as fc
 from ..operators import replenishment as rp
 from ..sources import read_table
-from .sales_planning import shared_fact
+from .sales_planning import load_run, shared_fact
 
 
 @dataclass(frozen=True)
@@ -129,6 +129,34 @@ def inventory_position_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.inventory_position_build(fact, fc.forecast_average(fc.demand_forecast_seasonal_index(fact)))
 
 
+def run_end_to_end(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Raw feeds to plan, storing each product under ``out_dir``: the fact table,
+    the forecasts and actuals, the positions built from them, and the plan (as
+    Parquet and header CSV). Each stored table is read back by the next step, so
+    it also cuts the lineage. Returns the stored plan in priority order."""
+    import posixpath
+
+    from ..sources import write_csv
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = posixpath.join(out_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    fact = store(load_run(spark, base_dir).fact, "sales_planning")
+    forecasts = store(fc.demand_forecast_seasonal_index(fact), "forecasts")
+    store(fc.forecast_actuals(fact), "actuals")
+    positions = store(rp.inventory_position_build(fact, fc.forecast_average(forecasts)), "positions")
+    inputs = PlannerInputs(positions, forecasts, read_table(spark, base_dir, "lead_times"),
+                           read_table(spark, base_dir, "moqs"))
+    plan = store(plan_from(inputs, ordered=False), "replenishment_plan")
+    write_csv(rp.priority_order(plan), posixpath.join(out_dir, "replenishment_plan_csv"))
+    return rp.priority_order(plan)
+
+
 def replenishment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw feeds to plan in one lazy job: clean, forecast, build positions, plan."""
-    return plan_from(built_inputs(spark, base_dir))
+    """Raw feeds to plan in one run: clean, forecast, build positions, plan; every
+    product is stored in a fresh folder under the session's shared folder."""
+    from ..session import run_dir
+
+    return run_end_to_end(spark, base_dir, run_dir(spark, "end_to_end"))
