@@ -21,6 +21,7 @@ N-grams are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from .components import connected_components
 from .stored import stored
 from .words import hashed_texts, mix, ngram_set
 
-_BUFFER = 1 << 22
+_BUFFER = 1 << 21
+_BLOCKS_AT_ONCE = 32
 # N-grams that make up more than this share of all go round the column blocks.
 _HEAVY_SHARE = 1e-5
 _HEAVY_LEAST = 1000
@@ -126,6 +128,11 @@ def _batch(blocks: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(blocks, schema)
 
 
+def _batches(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(blocks, _BLOCKS_AT_ONCE)):
+        yield _batch(some)
+
+
 def _by_row_block(docs: np.ndarray, grams: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     part = docs % parts
     order = np.argsort(part, kind="stable")
@@ -157,10 +164,10 @@ def _dealt(size: int, parts: int, heavy: np.ndarray, heavy_counts: np.ndarray):
             for row, words in hashed_texts(batch.column(1)):
                 found.add(int(docs[row]), ngram_set(words, size))
                 if found.total >= _BUFFER:
-                    yield _batch(list(blocks(found)))
+                    yield from _batches(blocks(found))
                     found.clear()
         if found.docs:
-            yield _batch(list(blocks(found)))
+            yield from _batches(blocks(found))
 
     return run
 
