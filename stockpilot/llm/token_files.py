@@ -32,19 +32,39 @@ _CACHED_WORDS = 400_000
 _OTHER_SPLITS = re.compile("[\x1c-\x1f]")
 
 
+# Letters, then perhaps a stop: the words that are not looked at any closer.
+_PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
+_LAST_SIMPLE_LETTER, _DOTTED_I = "\u024f", "\u0130"
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write each byte, by Latin-1 code."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _WordIds(dict):
     """Ids of each word met, as bytes; a full store is emptied."""
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.pieces = tokenizer, tokenizer.model.tokenize
+        self.tokenizer, self.pieces, self.characters = tokenizer, tokenizer.model.tokenize, _byte_characters()
 
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # one piece for the vocabulary, in lower case
-            ids = [piece.id for piece in self.pieces(word.lower())]
-        else:
+    def _ids(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain or not plain[1].isalpha() or max(word) > _LAST_SIMPLE_LETTER or _DOTTED_I in word:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        elif plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        elif (lower := word.lower()) != word:
+            return self[lower]
+        else:
+            ids = [piece.id for piece in self.pieces(word.encode().decode("latin-1").translate(self.characters))]
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._ids(word)
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = found
