@@ -276,7 +276,7 @@ def ngram_components(docs: DataFrame, key: str, text: str, size: int = 5, percen
     )  # at most 2 / _HEAVY_SHARE n-grams
     codes, counts = heavy["code"].to_numpy().view(np.uint64), heavy["n"].to_numpy()
     order = np.argsort(codes)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     copies = sizes.where("n > 0").groupBy("code", "n").agg(F.min("doc").alias("rep"))
     entries = named.mapInArrow(_dealt(size, parts, codes[order], counts[order]), BLOCK_SCHEMA)
