@@ -45,10 +45,11 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], n_words: int) -> np.ndarray:
     """The words whose share of toxic texts exceeds their share of all texts most surely."""
-    words, where = np.unique(np.concatenate(positive + unlabelled), return_inverse=True)
-    split = sum(map(len, positive))
-    in_positive = np.bincount(where[:split], minlength=len(words))
-    share = np.bincount(where[split:], minlength=len(words)) / len(unlabelled)
+    words, in_positive = np.unique(np.concatenate(positive), return_counts=True)
+    share = np.zeros(len(words))
+    for text in unlabelled:
+        at = np.minimum(np.searchsorted(words, text), len(words) - 1)
+        share[at[words[at] == text]] += 1 / len(unlabelled)
     expected = share * len(positive)
     surprise = (in_positive - expected) / np.sqrt(expected * (1 - share) + 1)
     return np.sort(words[np.argsort(-surprise, kind="stable")[:n_words]])
