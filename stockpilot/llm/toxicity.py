@@ -20,6 +20,8 @@ from ..sources.tables import read_table
 from .words import hashed_texts
 
 TOXIC_FROM = 0.5
+# Standard deviations by which a word must be more common in toxic texts.
+_LEAST_SURPRISE = 4.0
 
 
 class ToxicityModel(NamedTuple):
@@ -52,7 +54,8 @@ def _telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], n_w
         share[at[words[at] == text]] += 1 / len(unlabelled)
     expected = share * len(positive)
     surprise = (in_positive - expected) / np.sqrt(expected * (1 - share) + 1)
-    return np.sort(words[np.argsort(-surprise, kind="stable")[:n_words]])
+    told = np.argsort(-surprise, kind="stable")[:n_words]
+    return np.sort(words[told[surprise[told] >= _LEAST_SURPRISE]])
 
 
 def _presence(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
@@ -63,7 +66,7 @@ def _presence(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
 
 
 def fit_nonnegative_pu(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-3
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative PU risk with logistic loss (Adam)."""
     theta = np.zeros(positive.shape[1] + 1)
@@ -88,6 +91,18 @@ def fit_nonnegative_pu(
     return theta[:-1], float(theta[-1])
 
 
+def decision_point(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
+    """The output from which to call a text toxic: where the same risk, counted in
+    wrong decisions, is least. It lies halfway to the next lower unlabelled output."""
+    positive, unlabelled = np.sort(positive), np.sort(unlabelled)
+    missed = np.searchsorted(positive, positive) / len(positive)
+    called = 1 - np.searchsorted(unlabelled, positive) / len(unlabelled)
+    risk = prior * missed + np.maximum(0, called - prior * (1 - missed))
+    cut = positive[len(risk) - 1 - int(risk[::-1].argmin())]
+    below = int(np.searchsorted(unlabelled, cut))
+    return float((cut + unlabelled[below - 1]) / 2) if below else float(cut)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -131,7 +146,9 @@ def train_toxicity(
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -np.inf)
     words = _telling_words(toxic_sets, other_sets, n_words)
     prior = min(0.95, max(0.001, n_toxic / n_known))
-    weights, bias = fit_nonnegative_pu(_presence(toxic_sets, words), _presence(other_sets, words), prior)
+    toxic_words, other_words = _presence(toxic_sets, words), _presence(other_sets, words)
+    weights, bias = fit_nonnegative_pu(toxic_words, other_words, prior)
+    bias -= decision_point(toxic_words @ weights + bias, other_words @ weights + bias, prior)
     return ToxicityModel(words, weights, bias)
 
 

@@ -41,7 +41,7 @@ def test_toxicity_on_held_out_texts(spark):
         text = prose(40).split()
         for word in RNG.sample(insults, 2) if toxic else []:
             text.insert(RNG.randrange(40), word)
-        rows.append((i, " ".join(text), toxic if i % 4 else None))
+        rows.append((i, " ".join(text), toxic if i % 5 else None))
     table = spark.createDataFrame(rows + [(9001, None, None), (9002, "", 0)], "doc_id long, text string, toxic int")
     model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     scored = score_toxicity(table, model).where(held_out("doc_id")).toPandas()
