@@ -160,7 +160,8 @@ def _scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
             at = np.searchsorted(model.words, text)
             at[at == len(model.words)] = 0
             out[row] += model.weights[np.unique(at[model.words[at] == text])].sum()
-    return 1 / (1 + np.exp(-np.clip(out, -700, 700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-out))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
