@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..config import BAD_CATEGORY_VALUES
 from ..functions import round_half_even_int, round_scaled, title_case
-from ..session import maybe_broadcast
 
 SERIES = ("sku", "region")
 
@@ -112,10 +111,10 @@ def normalise_currency(df: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``fx_rate_to_usd``, ``price_usd`` and ``revenue_usd`` (2 decimals, half even
     on the scaled value). A currency missing from ``rates`` gives nulls.
 
-    The rate table is broadcast after a row-count check, so the fact frame keeps
-    its partitioning.
+    Spark broadcasts the rate table by its size, so the fact frame keeps its
+    partitioning.
     """
-    r = maybe_broadcast(rates.select("currency", F.col("fx_rate_to_usd").cast("double")))
+    r = rates.select("currency", F.col("fx_rate_to_usd").cast("double"))
     out = df.join(r, "currency", "left")
     return out.withColumn("price_usd", round_scaled(F.col("local_price") * F.col("fx_rate_to_usd"), 2)) \
         .withColumn("revenue_usd", round_scaled(F.col("local_revenue") * F.col("fx_rate_to_usd"), 2))
@@ -124,7 +123,7 @@ def normalise_currency(df: DataFrame, rates: DataFrame) -> DataFrame:
 def currency_coverage(dedup: DataFrame, rates: DataFrame) -> DataFrame:
     """Rows per currency and whether the rate table lists it."""
     counts = dedup.groupBy("currency").agg(F.count(F.lit(1)).alias("rows"))
-    r = maybe_broadcast(rates.select("currency", F.col("fx_rate_to_usd").cast("double")))
+    r = rates.select("currency", F.col("fx_rate_to_usd").cast("double"))
     return counts.join(r, "currency", "left").select(
         "currency", "rows", F.col("fx_rate_to_usd").isNotNull().alias("has_rate"), "fx_rate_to_usd"
     )

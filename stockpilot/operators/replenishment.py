@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_POLICY, URGENCY_ORDER, Policy
 from ..functions import ceil_to_multiple, format_date_or, round_exact
 from ..schemas import PLAN_COLUMNS, PLAN_EXPORT_COLUMNS, POSITION_COLUMNS
-from ..session import maybe_broadcast
 
 SERIES = ("sku", "region")
 _VALUE_COLUMNS = tuple(c for c in POSITION_COLUMNS if c not in SERIES)
@@ -56,11 +55,10 @@ def supplier_terms(positions: DataFrame, lead_times: DataFrame, moqs: DataFrame,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Lead time by category (exact match) and MOQ by SKU, with policy defaults.
 
-    Lead times are a small per-category table and are broadcast after a size
-    check; MOQs grow with the catalogue and are joined by shuffle unless AQE
-    sees a small side at run time.
+    Lead times are a small per-category table, MOQs grow with the catalogue; Spark
+    broadcasts or shuffles either by its size.
     """
-    lt = maybe_broadcast(lead_times.select("category", F.col("lead_time_weeks").cast("int").alias("_lt")))
+    lt = lead_times.select("category", F.col("lead_time_weeks").cast("int").alias("_lt"))
     mq = moqs.select("sku", F.col("moq").cast("int").alias("_moq"))
     weeks = F.coalesce(F.col("_lt"), F.lit(policy.default_lead_time_weeks)).cast("int")
     out = positions.join(lt, "category", "left").join(mq, "sku", "left")

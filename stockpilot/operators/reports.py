@@ -24,13 +24,15 @@ def one_row(df: DataFrame, *aggs: F.Column) -> F.Column:
     return df.agg(F.struct(*aggs).alias("_r")).scalar()
 
 
-def latest_period(fact: DataFrame) -> DataFrame:
+def latest_period(fact: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """Rows whose date equals the largest date of the whole table.
 
     The maximum is an uncorrelated scalar subquery evaluated once; a series
-    without a row on that exact date drops out.
+    without a row on that exact date drops out. Where the facts are still to be
+    computed, ``latest`` gives that date from their input, so that only the facts
+    that are reported are built from more than one scan.
     """
-    return fact.where(F.col("date") == latest_date(fact))
+    return fact.where(F.col("date") == (latest_date(fact) if latest is None else latest))
 
 
 def monthly_summary(fact: DataFrame, rounded: bool = True) -> DataFrame:
@@ -77,9 +79,9 @@ def regional_performance(fact: DataFrame) -> DataFrame:
     )
 
 
-def inventory_risk_snapshot(fact: DataFrame, order: bool = True) -> DataFrame:
+def inventory_risk_snapshot(fact: DataFrame, order: bool = True, latest: F.Column | None = None) -> DataFrame:
     """Latest rows with stock, rounded demand and cover, and risk; lowest cover first."""
-    out = latest_period(fact).select(
+    out = latest_period(fact, latest).select(
         "region", "category", "sku", "product_name", "current_inventory",
         round_sql(as_decimal(F.col("rolling_3m_avg")), 1).alias("avg_monthly_demand"),
         round_sql(as_decimal(F.col("inventory_coverage_months")), 1).alias("coverage_months"),
@@ -88,9 +90,9 @@ def inventory_risk_snapshot(fact: DataFrame, order: bool = True) -> DataFrame:
     return out.orderBy(F.asc_nulls_last("coverage_months"), "sku", "region") if order else out
 
 
-def most_at_risk(fact: DataFrame, k: int = 10) -> DataFrame:
+def most_at_risk(fact: DataFrame, k: int = 10, latest: F.Column | None = None) -> DataFrame:
     """The ``k`` latest rows with the lowest cover (ties by sku, region): a top-k."""
-    snap = inventory_risk_snapshot(fact, order=False)
+    snap = inventory_risk_snapshot(fact, order=False, latest=latest)
     return snap.orderBy(F.asc_nulls_last("coverage_months"), "sku", "region").limit(k).select(
         *SNAPSHOT_COLUMNS)
 
@@ -103,20 +105,20 @@ def top_skus_by_revenue(fact: DataFrame, k: int = 5) -> DataFrame:
                           F.asc_nulls_first("product_name")).limit(k)
 
 
-def risk_counts(fact: DataFrame) -> DataFrame:
+def risk_counts(fact: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """SKU-regions per risk label at the latest date, by label."""
     return (
-        latest_period(fact).groupBy("inventory_risk").agg(F.count(F.lit(1)).alias("sku_regions"))
+        latest_period(fact, latest).groupBy("inventory_risk").agg(F.count(F.lit(1)).alias("sku_regions"))
         .orderBy("inventory_risk")
     )
 
 
-def risk_distribution(fact: DataFrame) -> DataFrame:
+def risk_distribution(fact: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """Count and percentage per risk label at the latest date, most frequent first.
 
     The share is computed over the handful of grouped rows, never the facts.
     """
-    counts = latest_period(fact).groupBy("inventory_risk").agg(F.count(F.lit(1)).alias("sku_regions"))
+    counts = latest_period(fact, latest).groupBy("inventory_risk").agg(F.count(F.lit(1)).alias("sku_regions"))
     total = F.sum("sku_regions").over(Window.partitionBy())
     return counts.select(
         "inventory_risk", "sku_regions",
@@ -245,10 +247,10 @@ def series_gap_report(fact: DataFrame) -> DataFrame:
     ).where((F.col("missing_months") > 0) | (F.col("extra_rows") > 0))
 
 
-def stale_series(fact: DataFrame) -> DataFrame:
+def stale_series(fact: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """Series whose last row is before the table's latest date, and by how many months."""
     last = fact.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
-    latest = latest_date(fact)
+    latest = latest_date(fact) if latest is None else latest
     return last.where(F.col("last_date") < latest).select(
         *SERIES, "last_date", (month_index(latest) - month_index(F.col("last_date"))).cast("int").alias("months_behind"))
 

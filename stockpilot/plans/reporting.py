@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from ..config import FEEDS
 from ..operators import reports
 from ..sources import read_table
-from .sales_planning import load_run, sales_planning_alt, shared_fact
+from .sales_planning import load_run, sales_planning_alt
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_run(spark, base_dir).fact
 
 
+def _latest(spark: SparkSession, base_dir: str) -> tuple[DataFrame, F.Column]:
+    """The fact table and its latest date. Every placeable row's date is kept by
+    some fact row, so a scan of the feeds' sku and date columns tells it."""
+    run = load_run(spark, base_dir)
+    return run.fact, reports.latest_date(run.placeable)
+
+
 def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly totals and averages per region, category, SKU and product."""
     return reports.monthly_summary(_fact(spark, base_dir))
@@ -30,15 +37,18 @@ def regional_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_period_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_period(shared_fact(spark, base_dir))
+    fact, latest = _latest(spark, base_dir)
+    return reports.latest_period(fact, latest=latest)
 
 
 def inventory_risk_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.inventory_risk_snapshot(shared_fact(spark, base_dir))
+    fact, latest = _latest(spark, base_dir)
+    return reports.inventory_risk_snapshot(fact, latest=latest)
 
 
 def most_at_risk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return reports.most_at_risk(shared_fact(spark, base_dir), k)
+    fact, latest = _latest(spark, base_dir)
+    return reports.most_at_risk(fact, k, latest=latest)
 
 
 def top_skus_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -46,11 +56,13 @@ def top_skus_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 
 def risk_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_distribution(shared_fact(spark, base_dir))
+    fact, latest = _latest(spark, base_dir)
+    return reports.risk_distribution(fact, latest=latest)
 
 
 def risk_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_counts(shared_fact(spark, base_dir))
+    fact, latest = _latest(spark, base_dir)
+    return reports.risk_counts(fact, latest=latest)
 
 
 def rows_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +112,8 @@ def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.stale_series(shared_fact(spark, base_dir))
+    fact, latest = _latest(spark, base_dir)
+    return reports.stale_series(fact, latest=latest)
 
 
 def approx_distinct_series_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

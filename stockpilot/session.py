@@ -1,16 +1,11 @@
-"""Session helpers: shared output folders and size-checked broadcasts."""
+"""Session helpers: folders that the whole cluster shares."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables at most this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
+from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints (``spark.checkpoint.dir``).
@@ -30,17 +25,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that its row count is bounded.
-
-    Beyond the bound the frame is returned as is and Spark joins it by shuffle
-    (AQE may still turn a small shuffle side into a broadcast at run time).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -45,8 +45,12 @@ def standard_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed workbook files as a stream, oldest first, ``files_per_batch`` per micro-batch."""
+    """Landed workbook files as a stream, oldest first, ``files_per_batch`` per micro-batch.
+
+    A restored or copied workbook may carry any date, so no file is too old.
+    """
     return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
@@ -92,7 +96,7 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, store: FactStore, c
     """Start merging every landed workbook into ``store`` (``availableNow``)."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(standard_from_cells(batch), f"batch-{batch_id}")
+        store.merge(standard_from_cells(batch), batch_id)
 
     return (landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint_dir)
