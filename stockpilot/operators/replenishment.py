@@ -256,6 +256,20 @@ def reorder_calendar(plan: DataFrame) -> DataFrame:
     )
 
 
+def supplier_order_schedule(plan: DataFrame) -> DataFrame:
+    """Needed orders per lead time and week (Monday on or before the order date)."""
+    from ..functions import week_start
+
+    needed = plan.where(F.col("order_needed"))
+    return needed.groupBy("lead_time_weeks", week_start(F.col("order_date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.countDistinct("sku").alias("skus"),
+        F.sum("order_qty").cast("long").alias("total_units"),
+        F.coalesce(F.sum("order_value_usd"), F.lit(0.0)).alias("total_value"),
+        F.min("order_date").alias("order_by"),
+    )
+
+
 def policy_what_if(positions: DataFrame, forecasts: DataFrame, lead_times: DataFrame, moqs: DataFrame,
                    targets=(2.0, 3.0, 4.0), safeties=(1.0, 1.5, 2.0),
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:

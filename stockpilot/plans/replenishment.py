@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_POLICY, Policy
 from ..operators import forecast as fc
 from ..operators import replenishment as rp
-from ..sources import read_table
+from ..session import output_root
+from ..sources import new_version, publish, read_table, write_csv
 from .sales_planning import load_run, shared_fact
 
 
@@ -32,19 +33,6 @@ def supplied_inputs(spark: SparkSession, base_dir: str) -> PlannerInputs:
     )
 
 
-def built_inputs(spark: SparkSession, base_dir: str) -> PlannerInputs:
-    """Positions and forecasts derived from the raw feeds (seasonal-index model).
-
-    The fact table and the forecasts each feed two branches, so both are
-    checkpointed once.
-    """
-    fact = shared_fact(spark, base_dir)
-    forecasts = fc.demand_forecast_seasonal_index(fact).checkpoint(eager=True)
-    positions = rp.inventory_position_build(fact, fc.forecast_average(forecasts))
-    return PlannerInputs(positions, forecasts, read_table(spark, base_dir, "lead_times"),
-                         read_table(spark, base_dir, "moqs"))
-
-
 def plan_from(inputs: PlannerInputs, policy: Policy = DEFAULT_POLICY, ordered: bool = True) -> DataFrame:
     return rp.replenishment_plan(inputs.positions, inputs.forecasts, inputs.lead_times, inputs.moqs,
                                  policy, ordered)
@@ -86,8 +74,15 @@ def order_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
     return _decided(spark, base_dir).select("sku", "region", "order_qty", "order_value_usd")
 
 
-def replenishment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan_from(supplied_inputs(spark, base_dir))
+def replenishment_plan(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The plan, most urgent first; replaces the header CSV ``replenishment_plan`` and the
+    quarantined positions under ``out``."""
+    out = out or output_root(spark, base_dir)
+    inputs = supplied_inputs(spark, base_dir)
+    publish(rp.set_aside_positions(inputs.positions), out, "positions_set_aside")
+    plan = plan_from(inputs, ordered=False).checkpoint()
+    write_csv(rp.priority_order(plan), new_version(out, "replenishment_plan"))
+    return rp.priority_order(plan)
 
 
 def plan_priority_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,8 +114,10 @@ def policy_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.policy_what_if(i.positions, i.forecasts, i.lead_times, i.moqs)
 
 
-def planner_input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def planner_input_validation(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Count each kind of problem; replaces the stored ``positions_set_aside`` under ``out``."""
     i = supplied_inputs(spark, base_dir)
+    publish(rp.set_aside_positions(i.positions), out or output_root(spark, base_dir), "positions_set_aside")
     return rp.input_validation(i.positions, i.forecasts)
 
 
@@ -136,8 +133,6 @@ def run_end_to_end(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     it also cuts the lineage. Returns the stored plan in priority order."""
     import posixpath
 
-    from ..sources import write_csv
-
     def store(df: DataFrame, name: str) -> DataFrame:
         path = posixpath.join(out_dir, name)
         df.write.mode("errorifexists").parquet(path)
@@ -160,3 +155,8 @@ def replenishment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..session import run_dir
 
     return run_end_to_end(spark, base_dir, run_dir(spark, "end_to_end"))
+
+
+def supplier_order_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Needed orders per supplier lead time and order week, to batch purchase orders."""
+    return rp.supplier_order_schedule(plan_from(supplied_inputs(spark, base_dir), ordered=False))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from ..config import FEEDS, RiskBands
 from ..functions import calendar_columns
-from ..operators import cleaning, metrics
+from ..operators import cleaning, metrics, reports
 from ..operators.standardise import (dedup_first, dropped_duplicates, placeable_rows,
                                      rows_set_aside, standard_rows, standardise)
 from ..schemas import FACT_COLUMNS, FACT_COLUMNS_ALT
-from ..sources import read_feeds, read_table
+from ..session import output_root
+from ..sources import publish, read_feeds, read_table
 
 
 @dataclass(frozen=True)
@@ -123,9 +124,11 @@ def standard_feed_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return standard_rows(read_feeds(spark, base_dir))
 
 
-def rows_set_aside_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Standard rows that lack a sku or a date, with the reason."""
-    return rows_set_aside(standard_rows(read_feeds(spark, base_dir)))
+def rows_set_aside_job(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Standard rows that lack a sku or a date, with the reason; replaces the stored
+    quarantine ``rows_set_aside`` under ``out``."""
+    rows = rows_set_aside(standard_rows(read_feeds(spark, base_dir)))
+    return publish(rows, out or output_root(spark, base_dir), "rows_set_aside")
 
 
 def feed_dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,9 +198,17 @@ def coverage_and_risk(spark: SparkSession, base_dir: str) -> DataFrame:
         "sku", "region", "date", "inventory_coverage_months", "inventory_risk")
 
 
-def sales_planning_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20-column fact table, one row per SKU, region and period."""
-    return load_run(spark, base_dir).fact
+def sales_planning_build(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The 20-column fact table, one row per SKU, region and period.
+
+    Replaces the stored tables ``sales_planning``, ``rows_set_aside`` and
+    ``audit_quality`` under ``out``; the cleaning runs once for all of them.
+    """
+    out = out or output_root(spark, base_dir)
+    run = load_run(spark, base_dir).materialized()
+    publish(run.set_aside, out, "rows_set_aside")
+    publish(reports.audit_quality(run.standard, run.enriched), out, "audit_quality")
+    return publish(run.fact, out, "sales_planning")
 
 
 def sales_planning_alt_variant(spark: SparkSession, base_dir: str) -> DataFrame:

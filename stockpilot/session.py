@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -25,3 +26,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def output_root(spark: SparkSession, base_dir: str) -> str:
+    """Where jobs over the tables in ``base_dir`` keep their current outputs.
+
+    A fixed folder under the shared one for each input folder.
+    """
+    digest = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(shared_dir(spark), "outputs", digest)

@@ -1,8 +1,8 @@
 """Sources and sinks: Parquet tables, CSV and JSON files, workbooks and commit markers."""
 
-from .files import (commit_marker, path_exists, read_csv, read_json_lines, read_marker, write_csv,
-                    write_json_lines)
+from .files import (commit_marker, current_version, new_version, path_exists, publish, read_csv,
+                    read_json_lines, read_marker, write_csv, write_json_lines)
 from .tables import read_feeds, read_table, table_path
 
-__all__ = ["commit_marker", "path_exists", "read_csv", "read_feeds", "read_json_lines", "read_marker",
+__all__ = ["commit_marker", "current_version", "new_version", "path_exists", "publish", "read_csv", "read_feeds", "read_json_lines", "read_marker",
            "read_table", "table_path", "write_csv", "write_json_lines"]
