@@ -33,7 +33,7 @@ from .components import connected_components
 from .stored import stored
 from .words import hashed_texts, mix, ngram_set
 
-_BUFFER = 1 << 21
+_BUFFER = 1 << 20
 _BLOCKS_AT_ONCE = 32
 # N-grams that make up more than this share of all go round the column blocks.
 _HEAVY_SHARE = 1e-5
