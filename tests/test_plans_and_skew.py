@@ -13,15 +13,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _fact(spark, folder):
+    """The fact table as computed, before it is stored."""
+    return sales_planning.load_run(spark, folder).fact
+
+
+def _replenishment(spark, folder):
+    """The plan as computed, before it is stored."""
+    return replenishment.plan_from(replenishment.supplied_inputs(spark, folder))
+
+
 def test_no_python_in_sql_jobs(spark, sf001):
-    for job in (sales_planning.sales_planning_build, reporting.monthly_summary,
-                forecasting.demand_forecast_seasonal_index, replenishment.replenishment_plan):
+    for job in (_fact, reporting.monthly_summary,
+                forecasting.demand_forecast_seasonal_index, _replenishment):
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan and "InPandas" not in plan, job.__name__
 
 
 def test_fact_build_shuffles_twice_and_windows_are_keyed(spark, sf001):
-    plan = _plan(sales_planning.sales_planning_build(spark, sf001))
+    plan = _plan(_fact(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in plan
     assert "windowspecdefinition(specifiedwindowframe" not in plan
