@@ -2,8 +2,8 @@
 
 The library turns raw regional sales feeds into one audited fact table, reports
 on it, forecasts demand for every series in parallel and converts positions and
-forecasts into a replenishment plan. Every public function is lazy: it takes
-and returns DataFrames (or Columns) and leaves execution to Catalyst.
+forecasts into a replenishment plan. Operators take and return DataFrames or
+Columns; jobs that store tables, checkpoint or fit a model run Spark work when called.
 """
 
 import sys

@@ -20,10 +20,10 @@ RISK_UNKNOWN = "Unknown"
 
 # Colour-circle prefixes used by the alternative fact-table variant.
 RISK_PREFIXES = {
-    RISK_CRITICAL: "\U0001F534 ",  # red circle
-    RISK_HIGH: "\U0001F7E0 ",  # orange circle
-    RISK_MEDIUM: "\U0001F7E1 ",  # yellow circle
-    RISK_HEALTHY: "\U0001F7E2 ",  # green circle
+    RISK_CRITICAL: "🔴 ",
+    RISK_HIGH: "🟠 ",
+    RISK_MEDIUM: "🟡 ",
+    RISK_HEALTHY: "🟢 ",
 }
 
 # Urgency classes of the replenishment plan, in action order.

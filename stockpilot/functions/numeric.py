@@ -14,8 +14,3 @@ def clip_lower(c: Column, lo: float) -> Column:
 def ceil_to_multiple(c: Column, m: Column) -> Column:
     """Smallest multiple of ``m`` that is at least ``c``."""
     return (F.ceil(c / m) * m).cast("long")
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, null when the denominator is null or zero."""
-    return F.when(den != F.lit(0), num / den)

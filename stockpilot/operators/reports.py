@@ -325,8 +325,3 @@ def late_arrivals(placeable: DataFrame) -> DataFrame:
         .groupBy("region", "months_late")
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("sku", "date").alias("distinct_keys"))
     )
-
-
-def sort_master(fact: DataFrame) -> DataFrame:
-    """All fact rows in master order: region, sku, date (a range-partitioned sort)."""
-    return fact.orderBy("region", "sku", "date")
