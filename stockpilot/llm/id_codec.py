@@ -90,7 +90,7 @@ class _Model:
             (np.where(one_first, self.two, self.one), np.where(one_first, self.extra_two, self.extra_one)),
         ):
             value = value - np.minimum(np.maximum(value - self.zero * self.below[ids + 1] + 1, 0), extra)
-        return self.by_slot[value // self.zero]
+        return self.by_slot[(value / self.zero).astype(np.int32)]  # exact: both are far below 2**53
 
     def learn(self, ids: np.ndarray) -> None:
         hit_one, hit_two = ids == self.one, ids == self.two
@@ -144,7 +144,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     for _ in range(3):
         put(np.arange(lanes))
     owner, word = np.concatenate(owners), np.concatenate(words)
-    word = word[np.argsort(owner, kind="stable")]
+    # Numbers of 16 bits sort much faster, and blocks seldom have more lanes.
+    word = word[np.argsort(owner.astype(np.uint16) if lanes <= 1 << 16 else owner, kind="stable")]
     while (over := word >> np.uint32(_WORD_BITS)).any():  # carries go to the word before
         word &= np.uint32(0xFFFF)
         word[:-1] += over[1:]
