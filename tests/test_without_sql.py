@@ -204,3 +204,11 @@ def test_accuracy_by_category_adds_up_the_backtests(spark, sf001):
     assert rows[0] == bt.agg(F.sum("holdout_rows")).first()[0]
     assert rows[1] == bt.count()
     assert acc.where("coverage < 0 or coverage > 1 or wape < 0").count() == 0
+
+
+def test_trend_season_size_bounds_the_terms():
+    days = np.arange(36) * 30.4375
+    demand = 100 + 20 * np.sin(2 * np.pi * days / 365.25)
+    assert len(trend_season.TrendSeasonModel().fit(days, demand).changepoints) == 25
+    flat = trend_season.TrendSeasonModel(trend_season.ModelSize(changepoints=2, fourier_order=0)).fit(days, demand)
+    assert len(flat.changepoints) == 2 and flat.order == 0
