@@ -19,6 +19,8 @@ and doubles nothing.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,24 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, not in executor memory."""
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, _ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER)
+        else:
+            spark.conf.set(_PROVIDER, before)
+
+
 def start_dedup_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1):
     """Start the keep-first ingest (``availableNow``); returns the two running queries."""
     std = standard_from_cells(landed_stream(spark, landing_dir, files_per_batch))
@@ -67,9 +87,10 @@ def start_dedup_stream(spark: SparkSession, landing_dir: str, out_dir: str, file
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(updates_path))
 
-    dedup_q = (first.writeStream.outputMode("update").foreachBatch(write_updates)
-               .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint_dedup"))
-               .trigger(availableNow=True).start())
+    with _state_on_disk(spark):  # the state holds one row for every key ever seen
+        dedup_q = (first.writeStream.outputMode("update").foreachBatch(write_updates)
+                   .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint_dedup"))
+                   .trigger(availableNow=True).start())
     aside_q = (rows_set_aside(std).writeStream.format("parquet").outputMode("append")
                .option("path", posixpath.join(out_dir, "set_aside"))
                .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint_set_aside"))
