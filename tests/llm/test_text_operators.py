@@ -124,6 +124,20 @@ def test_revealing_words_are_found_and_removed(spark):
     assert "[email]" in clean[0] and "[term]" in clean[0] and "Zyxwick" not in clean[0] and clean[150] == rows[56][1] and clean[500] is None
 
 
+def test_revealing_words_are_found_far_from_the_address_and_without_it(spark):
+    # Letters made up for this test: the name stands in the greeting, the address at the end.
+    rows = [(i, f"Dear ZYXWICK, {prose(60)} “Éloïse” {prose(60)} jo.zyxwick@mail.test") for i in range(6)]
+    rows += [(10, f"{prose(40)} Zyxwick {prose(40)} zyxwick."), (11, f"{prose(5)} éloïse")]
+    copied = f"{prose(9)} Copyword jo.zyxwick@mail.test"
+    rows += [(20 + i, copied) for i in range(9)] + [(100 + i, f"Dear {prose(80)}") for i in range(300)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    texts = dict(rows)
+    terms = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == 4] for r in found.collect()}
+    assert all(terms[i] == ["ZYXWICK", "Éloïse"] for i in range(6))
+    assert terms[10] == ["Zyxwick", "zyxwick"] and terms[11] == ["éloïse"]
+    assert not any(terms[i] for i in terms if i >= 20)
+
+
 @pytest.mark.parametrize("text", ["", "abc", "a/b/c", "aXb", "ab" * 40 + "/end"])
 def test_automaton_matches_globs(text):
     patterns = ["**", "a*", "*c", "a?c", "a?b", "**/end", "*b*", "ab" * 40 + "/end", "a**c", "x**"]
