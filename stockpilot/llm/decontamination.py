@@ -5,7 +5,8 @@ holds a shingle of the benchmark gets a SimHash fingerprint, the sign of its
 shingles' weighted bits. An index over blocks of the items' fingerprints finds all
 items within a radius of 20 of 64 bits: two fingerprints that close agree to within
 two bits on at least one of eight blocks. Candidates are verified by the exact
-weighted Jaccard similarity of their shingles. A window without a benchmark shingle
+weighted Jaccard similarity of their shingles, where a shingle that the item lacks
+weighs as much as the item's own do on average. A window without a benchmark shingle
 has similarity 0 with every item, so leaving it out loses nothing.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .stored import stored
 from .words import hashed_texts, ngrams
 
 SHINGLE = 5
@@ -65,16 +67,16 @@ class ItemIndex:
 class Benchmark:
     """All items, indexed by their length, with the weights of their shingles.
 
-    A shingle weighs less the more items share it.
+    A shingle weighs less the more different texts share it: ``grams`` lists all
+    shingles of the items, ascending, and ``counts`` the texts that hold each.
     """
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
+    def __init__(self, items: list[tuple[int, np.ndarray]], grams: np.ndarray, counts: np.ndarray) -> None:
         by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item, words in items:
             if len(words):
                 by_length.setdefault(len(words), []).append((item, np.unique(ngrams(words, SHINGLE))))
-        everything = [g for group in by_length.values() for _, g in group]
-        self.grams, counts = np.unique(np.concatenate(everything or [np.zeros(0, np.uint64)]), return_counts=True)
+        self.grams = grams
         self.weights = (1 / counts).astype(np.float32)
         self.indexes = {length: ItemIndex(group, self.weight) for length, group in by_length.items()}
         pairs = sorted({(int(g), length) for length, group in by_length.items() for _, own in group for g in own})
@@ -86,13 +88,15 @@ class Benchmark:
         return self.grams[at] == grams
 
     def weight(self, grams: np.ndarray) -> np.ndarray:
+        """Weights of shingles, 0 for those that no item holds."""
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, self.weights[at], np.float32(1))
+        return np.where(self.grams[at] == grams, self.weights[at], np.float32(0))
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         both = np.intersect1d(window, item, assume_unique=True)
-        common = float(self.weight(both).sum())
-        return common / (float(self.weight(window).sum()) + float(self.weight(item).sum()) - common)
+        own = float(self.weight(item).sum(dtype=np.float64))
+        foreign = (len(window) - len(both)) * own / len(item)
+        return float(self.weight(both).sum(dtype=np.float64)) / (own + foreign)
 
     def matches(self, words: np.ndarray, threshold: float) -> list[tuple[int, int, int, float]]:
         """``(item, first word, end word, similarity)``: the best window of each passage."""
@@ -132,10 +136,17 @@ class Benchmark:
             for at in range(0, len(run), _WINDOWS_AT_ONCE):
                 begin = run[at : at + _WINDOWS_AT_ONCE]
                 part = grams[begin[0] : begin[-1] + across]
-                sums = np.zeros((len(part) + 1, 64), dtype=np.float64)
-                np.cumsum(_bit_signs(part) * self.weight(part)[:, None], axis=0, out=sums[1:])
+                signs, weights = _bit_signs(part), self.weight(part)
+                unknown = weights == 0
                 ends = np.minimum(begin - begin[0] + across, len(part))
-                prints = np.packbits(sums[ends] - sums[begin - begin[0]] > 1e-6, axis=1)
+
+                def summed(values: np.ndarray, first=begin - begin[0], ends=ends) -> np.ndarray:
+                    sums = np.zeros((len(values) + 1, values.shape[1]), dtype=np.float64)
+                    np.cumsum(values, axis=0, out=sums[1:])
+                    return sums[ends] - sums[first]
+
+                usual = summed(weights[:, None]) / np.maximum(1, summed(~unknown[:, None]))  # what a known shingle of the window weighs
+                prints = np.packbits(summed(signs * weights[:, None]) + usual * summed(signs * unknown[:, None]) > 1e-6, axis=1)
                 for start, window in zip(begin, prints, strict=True):
                     for i in index.candidates(window):
                         item, own = index.items[i]
@@ -144,14 +155,33 @@ class Benchmark:
                             yield similarity, item, int(start), int(start) + min(length, len(grams) + size - 1)
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each text's words, and its distinct shingles."""
+    for batch in batches:
+        found = [(ngrams(words, len(words)).view(np.int64)[0], np.unique(ngrams(words, SHINGLE)).view(np.int64)) for _, words in _words(batch.column(0)) if len(words)]
+        codes, grams = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(grams, pa.list_(pa.int64()))], names=["code", "grams"])
+
+
 def _benchmarks(items: DataFrame, key: str, text: str) -> Iterator[Benchmark]:
-    """The items in groups of bounded size; one group unless the benchmark is huge."""
+    """The items in groups of bounded size; one group unless the benchmark is huge.
+
+    Shingles are counted over the items of all groups, each different text once.
+    """
     rows = items.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("item"), F.col(text).alias("text"))
     groups = max(1, -(-rows.count() // _ITEMS_AT_ONCE))
+    shingles = "code long, grams array<long>"
+    different = rows.select("text").mapInArrow(_item_shingles, shingles).groupBy("code").agg(F.first("grams").alias("grams"))
+    counts = stored(different.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")), "benchmark-shingles")
     for group in range(groups):
-        part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == group).toArrow().combine_chunks()
+        members = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == group)
+        part = members.toArrow().combine_chunks()
+        held = members.select("text").mapInArrow(_item_shingles, shingles).select(F.explode("grams").alias("gram")).distinct()
+        known = (counts.join(held, "gram", "left_semi") if groups > 1 else counts).toArrow()
+        grams = known["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(grams)
         texts = part["text"].combine_chunks() if len(part) else pa.array([], pa.string())
-        yield Benchmark([(part["item"][row].as_py(), words) for row, words in _words(texts)])
+        yield Benchmark([(part["item"][row].as_py(), words) for row, words in _words(texts)], grams[order], known["n"].to_numpy()[order])
 
 
 def find_passages(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str = "item_id", item_text: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stockpilot.llm import decontamination
 from stockpilot.llm.decontamination import find_passages, without_passages
 from stockpilot.llm.personal_data import find_personal_data, pattern_spans, sanitise
 from stockpilot.llm.quality import keep_usual_text
@@ -80,6 +81,19 @@ def test_passages_are_found_where_they_stand(spark):
     assert find_passages(table, bench.where("item_id < 0"), "doc_id", "text").count() == 0
 
 
+def test_edited_copies_of_repeated_items_are_found(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(64))
+    docs = spark.createDataFrame([(1, f"{prose(30)} {text.replace('w32', 'changed')} {prose(30)}"), (2, prose(200))], "doc_id long, text string")
+    variants = [(100 + i, text.replace("w63", f"end{i}")) for i in range(4)]
+    items = spark.createDataFrame([(i, text) for i in range(10)] + variants + [(200, prose(50))], "item_id long, text string")
+    found = sorted(map(tuple, find_passages(docs, items, "doc_id", "text").collect()))
+    once = find_passages(docs, items.where("item_id = 0"), "doc_id", "text").collect()
+    assert [tuple(r)[:4] for r in once] == [(1, 0, 30, 94)] and abs(once[0].similarity - 55 / 65) < 1e-6
+    assert {r[:2] for r in found} >= {(1, i) for i in range(10)} and {r[0] for r in found} == {1}
+    monkeypatch.setattr(decontamination, "_ITEMS_AT_ONCE", 6)
+    assert sorted(map(tuple, find_passages(docs, items, "doc_id", "text").collect())) == found
+
+
 # The regular expressions that define each kind; addresses and numbers here are made up.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
