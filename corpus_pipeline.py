@@ -11,6 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpilot.llm.components import salted_join
 from stockpilot.llm.decontamination import without_passages
 from stockpilot.llm.mixing import mix_documents
 from stockpilot.llm.ngram_join import ngram_components
@@ -28,10 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group (5-word shingles, similarity 0.8)."""
-    groups = ngram_components(docs, "doc_id", "text")
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every near-duplicate group (5-word shingles, similarity 0.8), that with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, so repeated and missing ``doc_id`` are compared as well.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_components(rows, "_row", "text").select("_row", "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near-duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order)["_row"].alias("first"), F.count("*").alias("size")).where("size > 1")
+    dropped = stored(salted_join(members, first, "component_id", "inner").where("_row <> first").select("_row"), "near-duplicates")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

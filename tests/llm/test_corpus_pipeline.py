@@ -22,3 +22,13 @@ def test_stages_take_an_empty_table(spark, odd, tokenizers):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (3, text), (3, text), (3, f"{text} more"), (None, text), (None, "a b c d e f g"), (None, "a b c d e f g"), (8, "p q r s t u"), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 3, 8, 9, 9]
+    twice = corpus_pipeline.drop_near_duplicates(spark, docs.unionByName(docs).where("text <> ''"), str(tmp_path))
+    assert twice.count() == 3
