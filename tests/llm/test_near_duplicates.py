@@ -83,6 +83,6 @@ def test_vector_links_match_all_pairs(spark):
             links.append((a, b))
     root = smallest_reachable([r[0] for r in rows], links)
     want = {key: (sum(key in link for link in links), root[key], root[key] == key) for key, _, _ in rows}
-    got = {r[0]: tuple(r)[1:] for r in vector_links(table, "vec_id", "embedding", "label", tables=40).collect()}
+    got = {r[0]: tuple(r)[1:] for r in vector_links(table, "vec_id", "embedding", "label").collect()}
     assert got == want
     assert vector_links(table.where("vec_id < 0"), "vec_id", "embedding", "label").count() == 0
