@@ -134,6 +134,8 @@ def _batches(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_row_block(docs: np.ndarray, grams: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    if not len(docs):
+        return
     part = docs % parts
     order = np.argsort(part, kind="stable")
     found, at = np.unique(part[order], return_index=True)

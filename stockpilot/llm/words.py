@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space that separates words: space, and tab to carriage return.
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -38,6 +39,7 @@ class _Tables:
 
     def __init__(self) -> None:
         codes = mix(np.arange(1, 257, dtype=np.uint64))
+        self.exact = codes.copy()
         for upper in range(ord("A"), ord("Z") + 1):  # A-Z count as a-z
             codes[upper] = codes[upper + 32]
         self.codes = codes
@@ -58,36 +60,39 @@ def _constants() -> _Tables:
     return _tables
 
 
-def _hash_window(data: np.ndarray, t: _Tables, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_window(data: np.ndarray, t: _Tables, breaks: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of the words in at most ``_WINDOW`` bytes."""
     space = np.ones(len(data) + 2, dtype=bool)
     space[1:-1] = breaks[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(t.codes[data] * t.power[: len(data)], dtype=np.uint64, out=sums[1:])
+    np.cumsum(codes[data] * t.power[: len(data)], dtype=np.uint64, out=sums[1:])
     return starts, ends, mix((sums[ends] - sums[starts]) * t.inverse[starts])
 
 
-def _hash_long_word(data: np.ndarray, t: _Tables) -> np.ndarray:
+def _hash_long_word(data: np.ndarray, t: _Tables, codes: np.ndarray) -> np.ndarray:
     """Hash of one word longer than a window: its pieces' hashes, folded."""
     h = np.zeros(1, dtype=np.uint64)
     for at in range(0, len(data), _WINDOW):
         piece = data[at : at + _WINDOW]
-        h = mix(h + np.sum(t.codes[piece] * t.power[: len(piece)], dtype=np.uint64))
+        h = mix(h + np.sum(codes[piece] * t.power[: len(piece)], dtype=np.uint64))
     return h
 
 
-def word_hashes(data: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, plain: bool = False, breaks: np.ndarray | None = None, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts, byte ends and hashes of all words of a text of any length.
 
     Words are what white space separates or, if ``plain``, what any ASCII
-    character other than a letter or digit separates.
+    character other than a letter or digit separates. ``breaks`` flags other
+    separating bytes. Without ``fold``, A-Z differ from a-z.
     """
     t = _constants()
-    breaks = t.mark if plain else t.space
+    codes = t.codes if fold else t.exact
+    if breaks is None:
+        breaks = t.mark if plain else t.space
     if len(data) <= _WINDOW:
-        return _hash_window(data, t, breaks)
+        return _hash_window(data, t, breaks, codes)
     parts, at = [], 0
     while at < len(data):
         stop = min(len(data), at + _WINDOW)
@@ -99,10 +104,10 @@ def word_hashes(data: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.n
                 while stop < len(data) and not breaks[data[stop]]:
                     ahead = np.flatnonzero(breaks[data[stop : stop + _WINDOW]])
                     stop = stop + int(ahead[0]) if len(ahead) else min(len(data), stop + _WINDOW)
-                parts.append((np.array([at]), np.array([stop]), _hash_long_word(data[at:stop], t)))
+                parts.append((np.array([at]), np.array([stop]), _hash_long_word(data[at:stop], t, codes)))
                 at = stop
                 continue
-        s, e, h = _hash_window(data[at:stop], t, breaks)
+        s, e, h = _hash_window(data[at:stop], t, breaks, codes)
         parts.append((s + at, e + at, h))
         at = stop
     s, e, h = zip(*parts, strict=True)
@@ -118,6 +123,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
+def text_chunks(column: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(first row, last row + 1, bytes, starts)`` of neighbouring rows, joined by line breaks.
+
+    ``starts`` holds each row's first byte and one more for the end. A chunk has
+    at most ``most`` bytes of text, or one row. Null is empty.
+    """
+    column = column.fill_null("") if column.null_count else column
+    _, offsets = text_bytes(column)
+    row, n = 0, len(column)
+    while row < n:
+        last = min(n, max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1))
+        rows = column.slice(row, last - row)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), "\n")[0].as_py()
+        yield row, last, np.frombuffer(joined.encode(), np.uint8), offsets[row : last + 1] - offsets[row] + np.arange(last - row + 1)
+        row = last
+
+
 def hashed_texts(column: pa.Array, plain: bool = False) -> Iterator[tuple[int, np.ndarray]]:
     """``(row, word hashes)`` of every row; neighbouring short rows are hashed together."""
     data, offsets = text_bytes(column)
