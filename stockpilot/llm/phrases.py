@@ -6,10 +6,10 @@ shorter run up to the end of its piece. So the flow out of a node, plus the piec
 that end in it, is the count of its words, and the counts of two words and of single
 ones follow in the same way: only the longest runs are ever counted from text.
 
-Rare pairs of words take no part. A first pass adds up the pairs in a table of
-slots; a slot that stays below the least count proves its pairs rare, and a run ends
-there as it does at the end of a piece. The table has four words of text to a slot,
-up to a bound. Beyond it more pairs pass, which costs time but changes no count.
+Rare runs take no part. A first pass adds up all runs of one to four words in a table
+of slots. A slot that stays below the least count proves its runs rare, and an edge
+stops short of them as it does at the end of a piece. The table grows with the text up
+to a bound. Beyond it more rare runs pass, which costs time but changes no count.
 
 A node whose flow runs nearly all into one edge is part of a longer phrase and is
 compacted into that edge.
@@ -36,7 +36,7 @@ _LONGEST = 4
 _RANGE_BITS = 18  # slots added up together
 _SLOT_BITS = (_RANGE_BITS, 30)
 _BUFFER = 1 << 22
-_PAIR = np.uint64(0xD6E8FEB86659FD93)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _SALTS = 64
 
 
@@ -47,7 +47,7 @@ def _flags(chars: bytes) -> np.ndarray:
 
 
 class _Words:
-    """The words of a chunk of texts, each language's own, and which are followed by another in their piece."""
+    """The words of a chunk of texts, each language's own, and the runs that start with each."""
 
     def __init__(self, data: np.ndarray, begins: np.ndarray, langs: np.ndarray) -> None:
         self.data = data
@@ -55,8 +55,11 @@ class _Words:
         self.row = np.searchsorted(begins, self.starts, side="right") - 1
         self.hashes = mix(words ^ langs[self.row])
         piece = np.searchsorted(np.flatnonzero(_flags(_PIECE_ENDS)[data]), self.starts)
-        self.followed = np.append(piece[1:] == piece[:-1], np.zeros(min(1, len(piece)), bool))
-        self.pairs = mix(self.hashes * _PAIR + np.append(self.hashes[1:], self.hashes[:1]))
+        followed = np.append(piece[1:] == piece[:-1], np.zeros(min(1, len(piece)), bool))
+        self.runs = [(self.hashes, np.ones(len(piece), bool))]  # hashes of the runs from each word on, and which are whole
+        for k in range(1, _LONGEST):
+            run, whole = self.runs[-1]
+            self.runs.append((mix(run * _STEP + np.roll(self.hashes, -k)), whole & np.roll(followed, 1 - k)))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, _Words]]:
@@ -71,7 +74,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.n
 
 
 def _slot_counts(bits: int, least: int):
-    """Task function: how often words and pairs fall into each slot, by range of slots."""
+    """Task function: how often runs fall into each slot, by range of slots."""
     shift = np.uint64(64 - bits)
 
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -82,8 +85,8 @@ def _slot_counts(bits: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for _, _, words in _chunks(batches):
-            found += [words.hashes >> shift, words.pairs[words.followed] >> shift]
-            size += len(found[-2]) + len(found[-1])
+            found += [run[whole] >> shift for run, whole in words.runs]
+            size += sum(map(len, found[-_LONGEST:]))
             if size >= _BUFFER:
                 yield counted(found)
                 found, size = [], 0
@@ -106,9 +109,9 @@ def _frequent_slots(least: int):
 
 
 def _slot_table(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
-    """Bits of the slots that may hold frequent words or pairs: at most 2**30, 128 MB."""
+    """Bits of the slots that may hold frequent runs: at most 2**30, 128 MB."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max((total // 16).bit_length(), _SLOT_BITS[0]), _SLOT_BITS[1])
+    bits = min(max((total // 8).bit_length(), _SLOT_BITS[0]), _SLOT_BITS[1])
     counts = texts.mapInArrow(_slot_counts(bits, least), "part int, slots binary, counts binary")
     ranges = counts.groupBy("part").applyInArrow(_frequent_slots(least), "part int, bits binary").toArrow()
     table = np.zeros(1 << (bits - 3), np.uint8)
@@ -143,18 +146,16 @@ def _runs_of_words(table, bits: int):
             nothing = np.zeros((_LONGEST, len(first)), np.uint64)
             yield batch(nothing, totals, of_row.take(pa.array(first)), pa.nulls(len(first), pa.string()))
 
-            longer = words.followed & passes(words.pairs)
+            key, goes_on = words.hashes, np.ones(len(words.hashes), bool)
             edge = np.zeros((_LONGEST, len(words.hashes)), np.uint64)
-            edge[0], goes_on = words.hashes, np.ones(len(words.hashes), bool)
-            for k in range(1, _LONGEST):
-                goes_on = goes_on & np.append(longer[k - 1 :], np.zeros(k - 1, bool))[: len(longer)]
-                edge[k] = np.where(goes_on, np.roll(words.hashes, -k), 0)
-            edge = edge[:, longer | passes(words.hashes)]
-            key = edge[0]
-            for k in range(1, _LONGEST):
-                key = mix(key * _PAIR + edge[k])
-            _, at, n = np.unique(key, return_index=True, return_counts=True)
-            yield batch(edge[:, at], n, pa.nulls(len(at), pa.string()), pa.nulls(len(at), pa.string()))
+            edge[0] = words.hashes
+            for k, (hashes, whole) in enumerate(words.runs[1:], 1):
+                goes_on = goes_on & whole & passes(hashes)
+                edge[k], key = np.where(goes_on, np.roll(words.hashes, -k), 0), np.where(goes_on, hashes, key)
+            longer = edge[1] > 0
+            at = np.flatnonzero(longer | passes(words.hashes))
+            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
+            yield batch(edge[:, at[first]], n, pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.string()))
 
             on_edge = np.flatnonzero(longer | np.append(False, longer[:-1]))
             found, at = np.unique(words.hashes[on_edge], return_index=True)
