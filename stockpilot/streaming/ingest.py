@@ -11,9 +11,9 @@ order, one workbook per micro-batch, and map them to standard rows.
 * :func:`start_fact_stream` merges each micro-batch into a :class:`FactStore`,
   keeping the fact table and its latest-period snapshot current.
 
-Progress lives in each query's checkpoint and every sink write is keyed by the
-micro-batch id (or is the exactly-once file sink), so a stop and restart loses
-and doubles nothing.
+Progress lives in each query's checkpoint. Sinks are keyed by the micro-batch id, are
+the exactly-once file sink, or (the fact store) take a repeated delivery without
+effect, so a stop and restart loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..config import FEEDS
 from ..operators.standardise import DELIVERY_ORDER, KEY, dedup_first, placeable_rows, rows_set_aside, standardise
 from ..schemas import STANDARD_COLUMNS
+from ..sources import read_marker
 from ..sources.workbooks import CELL_COLUMNS
 from .fact_store import FactStore
 
@@ -114,10 +115,15 @@ def ingest_dedup(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFra
 
 def start_fact_stream(spark: SparkSession, landing_dir: str, store: FactStore, checkpoint_dir: str,
                       files_per_batch: int = 1):
-    """Start merging every landed workbook into ``store`` (``availableNow``)."""
+    """Start merging every landed workbook into ``store`` (``availableNow``).
+
+    Batch numbers start anew with every checkpoint, so deliveries are named after the
+    query's own identifier as well.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(standard_from_cells(batch), batch_id)
+        query = read_marker(spark, posixpath.join(checkpoint_dir, "metadata"))["id"]
+        store.merge(standard_from_cells(batch), f"{query}-{batch_id}")
 
     return (landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint_dir)
@@ -125,7 +131,8 @@ def start_fact_stream(spark: SparkSession, landing_dir: str, store: FactStore, c
             .start())
 
 
-def ingest(spark: SparkSession, landing_dir: str, store: FactStore, checkpoint_dir: str) -> FactStore:
+def ingest(spark: SparkSession, landing_dir: str, store: FactStore, checkpoint_dir: str,
+           files_per_batch: int = 1) -> FactStore:
     """Run the fact stream until every landed workbook is merged."""
-    start_fact_stream(spark, landing_dir, store, checkpoint_dir).awaitTermination()
+    start_fact_stream(spark, landing_dir, store, checkpoint_dir, files_per_batch).awaitTermination()
     return store

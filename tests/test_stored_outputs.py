@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockpilot.operators.standardise import standard_rows
 from stockpilot.plans import replenishment, run_all, sales_planning
+from stockpilot.plans.incremental import apply_workbooks
 from stockpilot.plans.sales_planning_sql import SALES_PLANNING_BUILD_SQL
 from stockpilot.session import run_dir
 from stockpilot.sources import current_version, read_feeds, read_table
@@ -47,6 +48,17 @@ def test_replayed_batches_add_nothing(spark, odd):
     assert_same_rows(store.fact(), SALES_PLANNING_BUILD_SQL, odd)
 
 
+def test_late_shuffled_and_replayed_workbooks_equal_a_rebuild(spark, odd):
+    rows = standard_rows(read_feeds(spark, odd))
+    names = [r[0] for r in rows.select("source_file").distinct().orderBy(F.hash("source_file")).collect()]
+    store = FactStore(spark, posixpath.join(run_dir(spark, "store"), "store"), read_table(spark, odd, "fx_rates"), 4)
+    cuts = [names[: len(names) // 3], names[len(names) // 2 :], names]  # the rest, with earlier and later arrivals, comes last
+    for known in cuts:
+        apply_workbooks(store, rows.where(F.col("source_file").isin(known)), at_once=30)
+    store.merge(rows.where(F.col("source_file").isin(names[:5])), "again")
+    assert_same_rows(store.fact(), SALES_PLANNING_BUILD_SQL, odd)
+
+
 def _land(spark, folder, name, sku, age_days):
     """One made-up workbook of one row, landed with an old file date."""
     cells = [sku, "Bag", "Camp", "10", "2024-01-01", "5", "50", "9", "AU", *[None] * 11][: len(CELL_COLUMNS)]
@@ -67,6 +79,9 @@ def test_the_fact_stream_restarts_and_takes_old_files(spark, odd):
     _land(spark, landing, "b.parquet", "SKU-B", 30)
     start_fact_stream(spark, landing, store, posixpath.join(root, "checkpoint")).awaitTermination()
     assert {r.sku for r in store.fact().collect()} == {"SKU-A", "SKU-B"}
+    _land(spark, landing, "c.parquet", "SKU-A", 60)
+    start_fact_stream(spark, landing, store, posixpath.join(root, "new-checkpoint"), 2).awaitTermination()
+    assert {r.sku for r in store.fact().collect()} == {"SKU-A", "SKU-B"} and store.delivered().count() == 5
 
 
 def test_a_stopped_planning_cycle_resumes_at_the_next_stage(spark, odd, monkeypatch):
