@@ -124,14 +124,13 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
         "_chunk", "_copy")
 
 
-def dropped_duplicates(placeable: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every placeable row that is not the kept row of its key, and why.
+def duplicate_counts(placeable: DataFrame, kept: DataFrame) -> DataFrame:
+    """How many placeable rows are not the kept row of their key, and why.
 
     ``kind`` is ``reloaded`` (same workbook and row as the kept one), ``exact_copy``
     (same values) or ``restatement`` (other values). Identical input rows are first
     counted (partial aggregation absorbs huge groups of copies), the kept row is
-    joined back on the key, one occurrence of the kept row itself is removed and
-    the remaining occurrences are emitted again.
+    joined back on the key and one occurrence of the kept row itself is not counted.
     """
     values = ("product_name", "category", "units_sold", "local_price", "local_revenue",
               "current_inventory")
@@ -149,9 +148,36 @@ def dropped_duplicates(placeable: DataFrame, kept: DataFrame) -> DataFrame:
     same_values = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in values])
     kind = F.when(same_row, F.lit("reloaded")).when(same_values, F.lit("exact_copy")).otherwise(
         F.lit("restatement"))
-    out = j.select(
+    return j.select(
         *KEY, "source_file", "source_row", "kept_source_file", "kept_source_row",
         kind.alias("kind"),
         (F.col("_n") - F.when(same_row, 1).otherwise(0)).alias("_n"),
     )
-    return repeat_rows(out, "_n").drop("_n")
+
+
+def dropped_duplicates(placeable: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every placeable row that is not the kept row of its key, and why."""
+    return repeat_rows(duplicate_counts(placeable, kept), "_n").drop("_n")
+
+
+def workbook_row_accounting(std: DataFrame) -> DataFrame:
+    """What became of every received row, per region and workbook.
+
+    ``received`` counts the rows as delivered; the other columns count them again by
+    their fate, so they add up to it.
+    """
+    placeable = placeable_rows(std)
+    kept = dedup_first(placeable)
+    workbook = ["region", "source_file"]
+
+    dropped = duplicate_counts(placeable, kept)
+    fates = {"reloaded": "reloaded", "exact_copies": "exact_copy", "restatements": "restatement"}
+    parts = [
+        std.groupBy(*workbook).agg(F.count(F.lit(1)).alias("received"),
+                                   F.count_if(set_aside_reason(std).isNotNull()).alias("set_aside")),
+        kept.groupBy(*workbook).agg(F.count(F.lit(1)).alias("kept")),
+        dropped.groupBy(*workbook).agg(*[F.sum(F.when(F.col("kind") == k, F.col("_n"))).alias(c) for c, k in fates.items()]),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*workbook)
+    columns = ("received", "kept", "set_aside", *fates)
+    return every.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forecast as fc
+from ..operators import new_products as short_series
 from .sales_planning import load_run, shared_fact
 
 
@@ -32,6 +33,11 @@ def demand_forecast_seasonal_index(spark: SparkSession, base_dir: str) -> DataFr
     return fc.demand_forecast_seasonal_index(_fact(spark, base_dir))
 
 
+def new_product_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts for series too short or sparse for the regular model, from their category's season."""
+    return short_series.new_product_forecast(shared_fact(spark, base_dir))
+
+
 def forecast_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.forecast_run_status(_fact(spark, base_dir))
 

@@ -96,3 +96,20 @@ train AS (SELECT h.sku, h.region, o.origin, h.ds AS date, h.y FROM held h JOIN o
 SELECT sku, region, origin, date, y, forecast_units, forecast_low, forecast_high,
   abs(forecast_units - y) AS abs_error
 FROM {_predict('ro', '(SELECT sku, region, CAST(pos AS INTEGER) AS origin, ds AS date, y FROM held WHERE n >= 6 AND pos <= 6)', 'sku, region, origin')}"""
+
+_SEASON = """(SELECT region, category, month, mean_units / nullif(avg(mean_units) OVER (PARTITION BY region, category), 0) AS season_index
+  FROM (SELECT region, category, month, avg(units_sold) AS mean_units FROM fact WHERE units_sold IS NOT NULL GROUP BY ALL))"""
+_INDEX = f"""coalesce((SELECT max(season_index) FROM {_SEASON} s WHERE s.season_index > 0 AND s.region = t.region
+  AND s.category IS NOT DISTINCT FROM t.category AND s.month = month(t.date)), 1)"""
+
+NEW_PRODUCT_FORECAST_SQL = f"""WITH {FACT_CTES},
+short AS (SELECT sku, region, arg_max(struct_pack(p := product_name, c := category), date) AS label, max(date) AS last_date
+  FROM fact GROUP BY sku, region HAVING count(*) < 6 OR count(units_sold) < 2),
+sold AS (SELECT f.sku, f.region, label.c AS category, f.date, greatest(f.units_sold, 0) AS y
+  FROM fact f JOIN short USING (sku, region) WHERE f.units_sold IS NOT NULL),
+level AS (SELECT sku, region, sum(y) / sum(i) AS level FROM (SELECT *, {_INDEX} AS i FROM sold t) GROUP BY sku, region),
+ahead AS (SELECT sku, region, label.p AS product_name, label.c AS category, level,
+  CAST(date_trunc('month', last_date) + to_months(CAST(m AS INTEGER)) AS DATE) AS date
+  FROM short JOIN level USING (sku, region), range(1, 7) r(m))
+SELECT sku, region, product_name, category, date,
+  CAST(round_even(round(level * i, 6), 0) AS BIGINT) AS forecast_units FROM (SELECT *, {_INDEX} AS i FROM ahead t)"""

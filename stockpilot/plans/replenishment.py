@@ -3,14 +3,16 @@ feeds) turned into an order plan and its summaries."""
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_POLICY, Policy
 from ..operators import forecast as fc
+from ..operators import outcomes
 from ..operators import replenishment as rp
-from ..session import output_root
+from ..session import output_root, run_dir
 from ..sources import new_version, publish, read_table, write_csv
 from .sales_planning import load_run, shared_fact
 
@@ -131,8 +133,6 @@ def run_end_to_end(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     the forecasts and actuals, the positions built from them, and the plan (as
     Parquet and header CSV). Each stored table is read back by the next step, so
     it also cuts the lineage. Returns the stored plan in priority order."""
-    import posixpath
-
     def store(df: DataFrame, name: str) -> DataFrame:
         path = posixpath.join(out_dir, name)
         df.write.mode("errorifexists").parquet(path)
@@ -152,11 +152,28 @@ def run_end_to_end(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
 def replenishment_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw feeds to plan in one run: clean, forecast, build positions, plan; every
     product is stored in a fresh folder under the session's shared folder."""
-    from ..session import run_dir
-
     return run_end_to_end(spark, base_dir, run_dir(spark, "end_to_end"))
 
 
+def plan_outcome_simulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projected stock with the plan's orders arriving: stockouts prevented, and demand lost all the same."""
+    i = supplied_inputs(spark, base_dir)
+    paired = rp.positions_with_forecast(rp.kept_positions(i.positions), i.forecasts)
+    return outcomes.plan_outcomes(paired, plan_from(i, ordered=False))
+
+
+def sop_meeting_pack(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The monthly sales and operations pack from raw feeds; replaces the header CSV
+    ``sop_meeting_pack`` under ``out``."""
+    products = run_dir(spark, "meeting_pack")
+    plan = run_end_to_end(spark, base_dir, products)
+    fact, forecasts, positions = (spark.read.parquet(posixpath.join(products, name))
+                                  for name in ("sales_planning", "forecasts", "positions"))
+    pack = outcomes.meeting_pack(fact, forecasts, positions, plan).checkpoint()
+    write_csv(pack.orderBy("region", "category", "month"), new_version(out or output_root(spark, base_dir), "sop_meeting_pack"))
+    return pack
+
+
 def supplier_order_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Needed orders per supplier lead time and order week, to batch purchase orders."""
     return rp.supplier_order_schedule(plan_from(supplied_inputs(spark, base_dir), ordered=False))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FEEDS
-from ..operators import reports
+from ..operators import reports, segmentation
 from ..sources import read_table
-from .sales_planning import load_run, sales_planning_alt
+from .sales_planning import load_run, sales_planning_alt, shared_fact
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,6 +132,11 @@ def seasonality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.seasonality_profile(_fact(spark, base_dir))
 
 
+def sku_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ABC class by revenue share and XYZ class by demand variation of every SKU."""
+    return segmentation.sku_segmentation(shared_fact(spark, base_dir))
+
+
 def region_slice(spark: SparkSession, base_dir: str, region: str = "Europe") -> DataFrame:
     """Every fact row of one region in master order (sku, date)."""
     return _fact(spark, base_dir).where(F.col("region") == F.lit(region)).orderBy("sku", "date")

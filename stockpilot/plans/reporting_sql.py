@@ -135,3 +135,14 @@ REGION_SLICE_SQL = with_fact("SELECT * FROM fact WHERE region = 'Europe' ORDER B
 APPROX_TOP_SKUS_BY_UNITS_SQL = with_fact(
     "SELECT sku, CAST(sum(units_sold) AS BIGINT) AS est_units FROM fact GROUP BY sku "
     "ORDER BY est_units DESC NULLS LAST, sku LIMIT 20")
+
+SKU_SEGMENTATION_SQL = with_fact("""
+SELECT sku, CAST(revenue AS DOUBLE) AS revenue_usd, share_before,
+  CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc,
+  variation, CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' ELSE 'Z' END AS xyz
+FROM (SELECT sku, revenue, CASE WHEN sum(revenue) OVER () > 0 THEN CAST(coalesce(sum(revenue) OVER (
+        ORDER BY revenue DESC, sku ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
+        / CAST(sum(revenue) OVER () AS DOUBLE) END AS share_before
+      FROM (SELECT sku, greatest(coalesce(sum(CAST(revenue_usd AS DECIMAL(28,2))), 0), 0) AS revenue FROM fact GROUP BY sku))
+JOIN (SELECT sku, CASE WHEN count(*) > 1 AND avg(units) > 0 THEN round(stddev_samp(units) / avg(units), 6) END AS variation
+      FROM (SELECT sku, coalesce(sum(units_sold), 0) AS units FROM fact GROUP BY sku, year, month) GROUP BY sku) USING (sku)""")

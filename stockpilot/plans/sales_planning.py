@@ -20,6 +20,7 @@ from ..functions import calendar_columns
 from ..operators import cleaning, metrics, reports
 from ..operators.standardise import (dedup_first, dropped_duplicates, placeable_rows,
                                      rows_set_aside, standard_rows, standardise)
+from ..operators.standardise import workbook_row_accounting as account_rows
 from ..schemas import FACT_COLUMNS, FACT_COLUMNS_ALT
 from ..session import output_root
 from ..sources import publish, read_feeds, read_table
@@ -142,6 +143,11 @@ def dropped_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dropped_duplicates(placeable, dedup_first(placeable))
 
 
+def workbook_row_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every received row of every workbook accounted for: kept, set aside or dropped, and why."""
+    return account_rows(standard_rows(read_feeds(spark, base_dir)))
+
+
 def sku_category_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """The category vote of each SKU."""
     return cleaning.category_mode(feed_dedup_first(spark, base_dir))

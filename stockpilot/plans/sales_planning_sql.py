@@ -197,3 +197,13 @@ SELECT p.sku, p.region, p.date, p.source_file, p.source_row, k.source_file AS ke
        ELSE 'restatement' END AS kind
 FROM ranked p JOIN dedup k ON p.sku = k.sku AND p.region = k.region AND p.date = k.date
 WHERE p.rn > 1""")
+
+WORKBOOK_ROW_ACCOUNTING_SQL = f"""
+SELECT region, source_file, count(*) FILTER (fate = 'received') AS received, count(*) FILTER (fate = 'kept') AS kept,
+  count(*) FILTER (fate = 'aside') AS set_aside, count(*) FILTER (fate = 'reloaded') AS reloaded,
+  count(*) FILTER (fate = 'exact_copy') AS exact_copies, count(*) FILTER (fate = 'restatement') AS restatements
+FROM (SELECT region, source_file, 'received' AS fate FROM ({STANDARD_FEED_UNION_SQL})
+  UNION ALL SELECT region, source_file, 'kept' FROM ({FEED_DEDUP_FIRST_SQL})
+  UNION ALL SELECT region, source_file, 'aside' FROM ({ROWS_SET_ASIDE_SQL})
+  UNION ALL SELECT region, source_file, kind FROM ({DROPPED_DUPLICATES_SQL}))
+GROUP BY region, source_file"""
