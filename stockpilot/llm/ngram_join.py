@@ -10,10 +10,12 @@ the sizes of two sets discard nearly all work before any overlap is counted:
 * two documents that link have one of their first, rarest n-grams in common, and
   enough n-grams after it.
 
-What is left is checked by its exact overlap. Since a link inside a group that is
-already connected changes nothing, each document is first checked against one
-leading candidate, and only candidates across groups follow. Every pair that
-links ends in one component; no other pair is joined.
+What is left is multiplied in blocks: one document's column against up to
+``_BLOCK_ROWS`` rows at a time, which adds up their overlap counts and drops the pairs
+below the bound of their two sizes. Since a link inside a group that is already
+connected changes nothing, each document is first multiplied with one leading
+candidate, and only candidates across groups follow. Every pair that links ends in
+one component; no other pair is joined.
 
 N-grams are compared by 64-bit hashes.
 """
@@ -29,30 +31,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .components import connected_components
+from .components import connected_components, salted_join
+from .packing import pack, runs, unpack
 from .stored import stored
 from .words import hashed_texts, mix, ngram_set
 
 _BUFFER = 1 << 20
 _BLOCKS_AT_ONCE = 32
+_BLOCK_ENTRIES = 1 << 20
+_BLOCK_ROWS = 256
 # N-grams that make up more than this share of all go round the column blocks.
 _HEAVY_SHARE = 1e-5
 _HEAVY_LEAST = 1000
 
 
-def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """64-bit values byte by byte, so that equal high bytes stand together and compress."""
-    values = values.astype(np.uint64)
-    if ascending and len(values):
-        values = np.concatenate([values[:1], np.diff(values)])
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpack(data: bytes, ascending: bool = False) -> np.ndarray:
-    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
-    return np.cumsum(values, dtype=np.uint64) if ascending else values
-
-
 def _digest(grams: np.ndarray) -> int:
     return int(mix(np.array([grams.sum(dtype=np.uint64) ^ np.uint64(len(grams))]))[0].view(np.int64))
 
@@ -134,13 +126,8 @@ def _batches(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_row_block(docs: np.ndarray, grams: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    if not len(docs):
-        return
-    part = docs % parts
-    order = np.argsort(part, kind="stable")
-    found, at = np.unique(part[order], return_index=True)
-    for p, rows in zip(found, np.split(order, at[1:]), strict=True):
-        yield int(p), docs[rows], grams[rows], counts[rows]
+    for part, rows in runs(docs % parts):
+        yield part, docs[rows], grams[rows], counts[rows]
 
 
 def _dealt(size: int, parts: int, heavy: np.ndarray, heavy_counts: np.ndarray):
@@ -228,33 +215,48 @@ def _rows(percent: int):
     return run
 
 
-def _checked(percent: int):
-    """Task function: the pairs whose exact similarity reaches the threshold."""
+def _multiplied(percent: int):
+    """Task function: the pairs of each block whose overlap reaches the bound of their sizes.
+
+    A block's column comes first, as a row without ``a``; then its rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column, size = np.zeros(0, np.uint64), 0
         for batch in batches:
-            linked = []
-            for n, m, a, b in zip(*batch.columns[2:], strict=True):
-                both = np.concatenate([np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)])
-                both.sort()
-                overlap = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * overlap >= percent * (n.as_py() + m.as_py() - overlap))
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+            names, sizes, grams = batch.column("a"), batch.column("n").to_numpy(), batch.column("grams")
+            heads = np.flatnonzero(names.is_null().to_numpy(zero_copy_only=False))
+            linked = np.zeros(len(batch), bool)
+            for start, stop in zip(np.append(-1, heads), np.append(heads, len(batch)), strict=True):
+                if start >= 0:
+                    column, size = np.frombuffer(grams[int(start)].as_py(), np.uint64), sizes[start]
+                if stop - start < 2:
+                    continue
+                rows = [np.frombuffer(grams[i].as_py(), np.uint64) for i in range(start + 1, stop)]
+                entries = np.concatenate(rows)
+                met = column[np.minimum(np.searchsorted(column, entries), len(column) - 1)] == entries
+                overlap = np.add.reduceat(met, np.cumsum([0, *map(len, rows[:-1])]), dtype=np.int64)
+                linked[start + 1 : stop] = 100 * overlap >= percent * (sizes[start + 1 : stop] + size - overlap)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return run
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    a = rows.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    b = rows.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "grams_a", "grams_b")
-    return stored(both.mapInArrow(_checked(percent), "a long, b long"), "ngram-links")
+def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs that link, from blocks of one column ``b`` and some of its rows ``a``."""
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / F.lit(_BLOCK_ROWS)).alias("blocks"))
+    dealt = salted_join(pairs.select("a", "b"), sizes, "b", "inner")
+    dealt = stored(dealt.select("a", "b", F.pmod(F.xxhash64("a"), "blocks").alias("block")), "ngram-pairs")
+    columns = dealt.select(F.lit(None).cast("long").alias("a"), "b", "block").distinct()
+    entries = columns.join(rows.withColumnRenamed("doc", "b"), "b").unionByName(dealt.join(rows.withColumnRenamed("doc", "a"), "a"), allowMissingColumns=True)
+    blocks = entries.select("a", "b", "block", "n", "grams").repartition("b", "block").sortWithinPartitions("b", "block", F.col("a").asc_nulls_first())
+    return stored(blocks.mapInArrow(_multiplied(percent), "a long, b long"), "ngram-links")
 
 
 def _reachable(percent: int, a: str, b: str):
     """Whether two documents that first meet at these places can still overlap enough."""
-    least = F.ceil(F.lit(percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / F.lit(100 + percent))
-    return F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at")) >= least
+    least = F.ceil(F.lit(percent) * (F.col(f"{a}n") + F.col(f"{b}n")) / F.lit(100 + percent))
+    return F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at")) >= least
 
 
 def ngram_components(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80) -> DataFrame:
@@ -267,7 +269,6 @@ def ngram_components(docs: DataFrame, key: str, text: str, size: int = 5, percen
     A null key is returned without a component. Rows that repeat a key must repeat
     its text. Other columns are ignored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     named = docs.select(F.col(key).cast("long").alias("doc"), text).where("doc is not null")
     profile = stored(named.mapInArrow(_profiled(size), "doc long, n long, code long"), "ngram-profile")
     sizes = profile.where("doc is not null")
@@ -278,7 +279,7 @@ def ngram_components(docs: DataFrame, key: str, text: str, size: int = 5, percen
     )  # at most 2 / _HEAVY_SHARE n-grams
     codes, counts = heavy["code"].to_numpy().view(np.uint64), heavy["n"].to_numpy()
     order = np.argsort(codes)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + 2 * (total // (2 * _BLOCK_ENTRIES) + 1)  # odd, so that even keys fill all blocks
 
     copies = sizes.where("n > 0").groupBy("code", "n").agg(F.min("doc").alias("rep"))
     entries = named.mapInArrow(_dealt(size, parts, codes[order], counts[order]), BLOCK_SCHEMA)
@@ -289,18 +290,18 @@ def ngram_components(docs: DataFrame, key: str, text: str, size: int = 5, percen
     places = rows.select("doc", "n", "rare", F.posexplode("first").alias("at", "gram")).select("gram", "doc", "n", (F.col("at") + F.col("rare")).alias("at"))
     leaders = places.groupBy("gram").agg(F.min(F.struct("at", "doc", "n")).alias("b"), F.count("*").alias("members")).where("members > 1")
     leaders = stored(leaders.select("gram", "b"), "ngram-leaders")
-    led = places.alias("a").join(leaders, "gram").where((F.col("a.doc") != F.col("b.doc")) & _reachable(percent, "a", "b"))
-    first = led.groupBy(F.col("a.doc").alias("a")).agg(F.min(F.struct("b.at", "b.doc"))["doc"].alias("b"))
-    links = _verified(first, rows, percent)
+    led = salted_join(places, leaders, "gram", "inner").where((F.col("doc") != F.col("b.doc")) & _reachable(percent, "", "b."))
+    first = led.groupBy(F.col("doc").alias("a")).agg(F.min(F.struct("b.at", "b.doc"))["doc"].alias("b"))
+    links = _links(first, rows, percent)
 
     groups = stored(connected_components(links, "a", "b"), "ngram-groups").withColumnRenamed("node", "doc")
     grouped = places.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     grouped = stored(grouped, "ngram-places")
     main = leaders.select("gram", F.col("b.doc").alias("doc")).join(groups, "doc", "left").select("gram", F.coalesce("component", "doc").alias("main"))
-    outside = grouped.join(main, "gram").where("component <> main").drop("main")
-    across = outside.alias("a").join(grouped.alias("b"), "gram").where((F.col("a.component") != F.col("b.component")) & _reachable(percent, "a", "b"))
+    outside = salted_join(grouped, main, "gram", "inner").where("component <> main").drop("main")
+    across = outside.alias("a").join(grouped.alias("b"), "gram").where((F.col("a.component") != F.col("b.component")) & _reachable(percent, "a.", "b."))
     rest = across.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
-    more = _verified(rest, rows, percent)
+    more = _links(rest, rows, percent)
 
     same = sizes.where("n > 0").join(stored(copies, "ngram-copies"), ["code", "n"]).where("doc <> rep").select(F.col("doc").alias("a"), F.col("rep").alias("b"))
     components = connected_components(links.unionByName(more).unionByName(same), "a", "b").withColumnRenamed("node", "doc")

@@ -62,6 +62,16 @@ def test_ngram_groups_match_all_pairs(spark):
         assert got == {key: (len(s), root[key]) for key, s in sets.items()}
 
 
+def test_ngram_groups_of_unrelated_texts_and_of_one_large_group(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "h i j k l m n"), (3, "o p q r s t u")], "doc_id long, text string")
+    assert sorted(map(tuple, ngram_components(docs, "doc_id", "text").collect())) == [(1, 3, 1), (2, 3, 2), (3, 3, 3)]
+    common = [f"w{i}" for i in range(200)]
+    texts = [(i, " ".join([*common, f"x{i}"]), "clash") for i in range(3000)] + [(5000 + i, f"only {i} here is one of its own", "clash") for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, block string").repartition(7)
+    got = {r[0]: r[2] for r in ngram_components(docs, "doc_id", "text").collect()}
+    assert got == {i: 0 if i < 3000 else i for i, _, _ in texts}
+
+
 def test_ngram_groups_with_repeated_rows_and_null_keys(spark):
     docs = spark.createDataFrame([(2, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     got = sorted(map(tuple, ngram_components(docs, "doc_id", "text").collect()), key=str)
