@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .packing import pack, runs, unpack
+from .slots import RANGE_BITS, SlotFilter, slot_bits
 from .stored import stored
 from .words import mix, text_chunks, word_hashes
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _WORD_ENDS = b" \t" + _PIECE_ENDS
 _LONGEST = 4
-_RANGE_BITS = 18  # slots added up together
-_SLOT_BITS = (_RANGE_BITS, 30)
 _BUFFER = 1 << 22
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SALTS = 64
@@ -79,7 +78,7 @@ def _slot_counts(bits: int, least: int):
 
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
         slots, counts = np.unique(np.concatenate(found), return_counts=True)
-        rows = [{"part": part, "slots": pack(slots[at], True), "counts": pack(np.minimum(counts[at], least))} for part, at in runs(slots >> np.uint64(_RANGE_BITS))]
+        rows = [{"part": part, "slots": pack(slots[at], True), "counts": pack(np.minimum(counts[at], least))} for part, at in runs(slots >> np.uint64(RANGE_BITS))]
         return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slots", pa.binary()), ("counts", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,42 +99,31 @@ def _frequent_slots(least: int):
     """Group function over one range of slots: a bit for each that reaches the least count."""
 
     def run(table: pa.Table) -> pa.Table:
-        total = np.zeros(1 << _RANGE_BITS, np.int64)
+        total = np.zeros(1 << RANGE_BITS, np.int64)
         for slots, counts in zip(table["slots"], table["counts"], strict=True):
-            total[unpack(slots.as_py(), True) & np.uint64((1 << _RANGE_BITS) - 1)] += unpack(counts.as_py()).view(np.int64)
+            total[unpack(slots.as_py(), True) & np.uint64((1 << RANGE_BITS) - 1)] += unpack(counts.as_py()).view(np.int64)
         return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
     return run
 
 
-def _slot_table(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
-    """Bits of the slots that may hold frequent runs: at most 2**30, 128 MB."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max((total // 8).bit_length(), _SLOT_BITS[0]), _SLOT_BITS[1])
+def _frequent_runs(texts: DataFrame, least: int) -> SlotFilter:
+    """A filter that passes every run of words as frequent as that."""
+    bits = slot_bits((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 8)
     counts = texts.mapInArrow(_slot_counts(bits, least), "part int, slots binary, counts binary")
-    ranges = counts.groupBy("part").applyInArrow(_frequent_slots(least), "part int, bits binary").toArrow()
-    table = np.zeros(1 << (bits - 3), np.uint8)
-    width = 1 << (_RANGE_BITS - 3)
-    for part, found in zip(ranges["part"].to_pylist(), ranges["bits"], strict=True):
-        table[part * width : (part + 1) * width] = np.frombuffer(found.as_py(), np.uint8)
-    return bits, table
+    return SlotFilter(bits, counts.groupBy("part").applyInArrow(_frequent_slots(least), "part int, bits binary").toArrow())
 
 
 RUN_SCHEMA = "w1 long, w2 long, w3 long, w4 long, n long, lang string, word string"
 
 
-def _runs_of_words(table, bits: int):
+def _runs_of_words(frequent):
     """Task function: counted edges; the words on them by name; and each language's number of words."""
-    shift = np.uint64(64 - bits)
-
     def batch(words: np.ndarray, n: np.ndarray, langs: pa.Array, names: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*(pa.array(w.view(np.int64)) for w in words), pa.array(n), langs, names], names=["w1", "w2", "w3", "w4", "n", "lang", "word"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passes(hashes: np.ndarray) -> np.ndarray:
-            slots = hashes >> shift
-            return (table.value[slots >> np.uint64(3)] >> (np.uint8(7) - (slots & np.uint64(7)).astype(np.uint8))) & np.uint8(1) > 0
-
+        passes = frequent.value.passes
         named = np.zeros(0, np.uint64)
         for langs, codes, words in _chunks(batches):
             if not len(words.hashes):
@@ -224,9 +212,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     Other columns are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    bits, table = _slot_table(texts, least)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    found = stored(texts.mapInArrow(_runs_of_words(shared, bits), RUN_SCHEMA), "phrase-edges")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least))
+    found = stored(texts.mapInArrow(_runs_of_words(frequent), RUN_SCHEMA), "phrase-edges")
     counts = stored(_counts_from_flow(found.where("lang is null"), least), "phrase-counts")
     names = found.where("word is not null").groupBy("w1").agg(F.min("word").alias("word"), F.min("lang").alias("lang"))
     totals = found.where("lang is not null and word is null").groupBy("lang").agg(F.sum("n").alias("n"))

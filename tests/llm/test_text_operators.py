@@ -1,14 +1,17 @@
 """Toxicity, quality, passages, personal data and URL rules on texts made up here."""
 
 import fnmatch
+import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockpilot.llm import decontamination
+from stockpilot.llm import decontamination, quality
 from stockpilot.llm.decontamination import find_passages, without_passages
 from stockpilot.llm.personal_data import find_personal_data, pattern_spans, sanitise
 from stockpilot.llm.quality import keep_usual_text
@@ -64,6 +67,45 @@ def test_usual_text_is_kept_and_noise_is_not(spark):
     assert keep_usual_text(docs, docs.where("doc_id < 0"), "doc_id", "text", "lang").count() == 0
 
 
+def test_perplexity_matches_a_plain_kneser_ney_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_HOT", 40)  # so that most words and pairs are joined in shards
+    monkeypatch.setattr(quality, "_SHARD", 60)
+    rng = random.Random(2)
+    learned = [" ".join(rng.choices(["Un", "deux", "trois", "п", "語", *WORDS[:30]], weights=range(35, 0, -1), k=rng.randint(0, 30))) for _ in range(80)]
+    texts = [*learned[:10], "unseen words only", "语", "", None, "un " * 50, "a\nun\tdeux"]
+    model, unknown = quality.word_model(spark.createDataFrame([(t, 1) for t in learned], "text string, n int"), "text")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    got = dict(quality.perplexities(docs, model, unknown).collect())
+
+    def line(text):
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
+        return list(itertools.pairwise(["", *words, ""])) if words else []
+
+    pairs = Counter(p for t in learned for p in line(t))
+    follows, total = Counter(b for _, b in pairs), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+
+    def discounts(counts):
+        many = [max(1, sum(n == k for n in counts.values())) for k in range(1, 5)]
+        y = many[0] / (many[0] + 2 * many[1])
+        return [0] + [min(max(k - (k + 1) * y * many[k] / many[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    off, word_off = discounts(pairs), discounts(follows)
+    spare = sum(word_off[min(n, 3)] for n in follows.values()) / len(pairs)
+
+    def p(a, b):
+        alone = max(0, follows[b] - word_off[min(follows[b], 3)]) / len(pairs) + spare / (len(follows) + 1)
+        if a not in total:
+            return alone
+        left = sum(off[min(n, 3)] for (x, _), n in pairs.items() if x == a) / total[a]
+        return max(0, pairs[a, b] - off[min(pairs[a, b], 3)]) / total[a] + left * alone
+
+    for i, text in enumerate(texts):
+        want = math.exp(-sum(math.log(p(a, b)) for a, b in line(text)) / len(line(text))) if line(text) else None
+        assert got[i] == want if want is None else math.isclose(got[i], want, rel_tol=1e-6)
+
+
 def test_passages_are_found_where_they_stand(spark):
     items = [(i, prose(n)) for i, n in enumerate((3, 8, 20, 45, 45))] + [(90, None), (91, ""), (92, "!?")]
     changed = items[4][1].split()
