@@ -2,14 +2,17 @@
 
 Every vector gets one short sign signature for each of several tables; vectors
 that share a table's signature are compared by exact cosine. A pair at cosine
-``c`` shares a signature of ``b`` bits with probability ``(1 - acos(c)/pi)**b``,
-so 16 tables of 8 bits miss fewer than 1 in 1000 pairs at 0.93, and hardly any
-above. Equal vectors are one candidate that carries its number of copies, and a
+``c`` shares a signature of ``b`` bits with probability ``(1 - acos(c)/pi)**b``.
+Signatures grow by a bit whenever the vectors double, so that each is shared by about
+as many, and the tables follow from them: enough to miss fewer than 1 in 2000 pairs at
+the threshold, and hardly any above. At 0.93 ten times the vectors need half as many
+tables again. Equal vectors are one candidate that carries its number of copies, and a
 crowded signature is compared block by block in separate tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,15 @@ from ..sources.tables import read_table
 from .components import connected_components, salted_join
 
 BLOCK = 2048
+_SHARING = 128  # vectors wanted for each signature
+_MISSED = 1 / 2000
+
+
+def hash_size(vectors: int, threshold: float) -> tuple[int, int]:
+    """``(tables, bits)`` for so many vectors."""
+    bits = min(max(4, round(math.log2(max(1, vectors) / _SHARING))), 30)
+    shared = (1 - math.acos(threshold) / math.pi) ** bits
+    return math.ceil(math.log(_MISSED) / math.log1p(-shared)) if shared < 1 else 1, bits
 
 
 def _usable(vector: str) -> Column:
@@ -113,7 +125,7 @@ def _linked(threshold: float):
 
 
 def vector_links(
-    vectors: DataFrame, key: str, vector: str, label: str, threshold: float = 0.93, tables: int = 16, bits: int = 8, seed: int = 7
+    vectors: DataFrame, key: str, vector: str, label: str, threshold: float = 0.93, seed: int = 7
 ) -> DataFrame:
     """``(key, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -126,7 +138,8 @@ def vector_links(
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("values"))
     usable = rows.where(F.col("label").isNotNull() & _usable("values"))
-    distinct = usable.groupBy("label", "values").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+    distinct = usable.groupBy("label", "values").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+    tables, bits = hash_size(distinct.count(), threshold)
     kind = rows.schema["label"].dataType.simpleString()
     signed = distinct.select("label", "rep", "copies", "values").mapInArrow(
         _signed(tables, bits, seed), f"label {kind}, rep long, copies long, size int, vector binary, signatures array<int>"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpilot.llm.components import connected_components
 from stockpilot.llm.ngram_join import ngram_components
-from stockpilot.llm.vector_dedup import vector_links
+from stockpilot.llm.vector_dedup import hash_size, vector_links
 
 
 def smallest_reachable(nodes, links):
@@ -96,3 +96,19 @@ def test_vector_links_match_all_pairs(spark):
     got = {r[0]: tuple(r)[1:] for r in vector_links(table, "vec_id", "embedding", "label").collect()}
     assert got == want
     assert vector_links(table.where("vec_id < 0"), "vec_id", "embedding", "label").count() == 0
+
+
+def test_links_just_above_the_threshold_are_found_at_any_size(spark):
+    assert hash_size(10**9, 0.93) == (hash_size(10**9, 0.93)[0], 23) and hash_size(10**9, 0.93)[0] < 200
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(axis=1, keepdims=True) * x
+    cosine = rng.uniform(0.931, 0.95, size=(len(x), 1))
+    near = cosine * x + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    both = np.concatenate([x, near])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    want = (both @ both.T >= 0.93).sum(axis=1) - 1
+    got = dict(vector_links(table, "vec_id", "embedding", "label").select("vec_id", "n_links").collect())
+    assert all(got[i] <= n for i, n in enumerate(want)) and sum(got.values()) >= 0.995 * want.sum()

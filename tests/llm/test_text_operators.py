@@ -194,6 +194,28 @@ def test_revealing_words_are_found_far_from_the_address_and_without_it(spark):
     assert not any(terms[i] for i in terms if i >= 20)
 
 
+def test_words_that_tell_of_some_address_match_a_plain_count(spark):
+    # Texts and addresses made up for this test: each address stands in one text only.
+    rng = random.Random(6)
+    rows = [(i, f"{prose(20)} Reachme u{i}@mail.test {prose(20)}") for i in range(5)]
+    rows += [(10 + i, f"{prose(9)} Callback {prose(3)} +49 30 12345{i}67 {prose(3)}") for i in range(5)]
+    rows += [(20 + i, f"Rarely u0@mail.test {prose(9 + i)}") for i in range(2)] + [(30, "Callback " + prose(9)), (31, "Reachme")]
+    rows += [(100 + i, " ".join(rng.choices(WORDS, k=90))) for i in range(200)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    words = {key: set(re.findall("[a-z]{3,}", re.sub(r"\S+@\S+", " ", text.lower()))) for key, text in rows}
+    held = {r.doc_id: {(s.kind, dict(rows)[r.doc_id][s.start : s.end]) for s in r.spans if s.kind < 4} for r in found}
+    telling = set()
+    for kind in range(4):
+        holders = [key for key in words if any(k == kind for k, _ in held[key])]
+        for word in set().union(*(words[key] for key in holders)) if holders else ():
+            met = [key for key in holders if word in words[key]]
+            share = len(met) / sum(word in w for w in words.values())
+            if len({min(e for k, e in held[key] if k == kind) for key in met}) >= 3 and share >= 0.5 and math.log2(share / (len(holders) / len(rows))) >= 4:
+                telling.add(word)
+    terms = {dict(rows)[r.doc_id][s.start : s.end].lower() for r in found for s in r.spans if s.kind == 4}
+    assert terms == telling and {"reachme", "callback"} <= terms
+
+
 @pytest.mark.parametrize("text", ["", "abc", "a/b/c", "aXb", "ab" * 40 + "/end"])
 def test_automaton_matches_globs(text):
     patterns = ["**", "a*", "*c", "a?c", "a?b", "**/end", "*b*", "ab" * 40 + "/end", "a**c", "x**"]
