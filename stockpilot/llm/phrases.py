@@ -34,7 +34,7 @@ from .words import mix, text_chunks, word_hashes
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _WORD_ENDS = b" \t" + _PIECE_ENDS
 _LONGEST = 4
-_BUFFER = 1 << 22
+_BUFFER = 1 << 21
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SALTS = 64
 
