@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -27,7 +28,7 @@ from .id_codec import decode_ids, encode_ids
 
 BLOCK_IDS = 1 << 20
 END_ID = 2
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 # Separators for Python's str.split that are not white space to tokenizers.
 _OTHER_SPLITS = re.compile("[\x1c-\x1f]")
 
@@ -45,11 +46,12 @@ def _byte_characters() -> dict[int, str]:
 
 
 class _WordIds(dict):
-    """Ids of each word met, as bytes; a full store is emptied."""
+    """Ids of each word met, as bytes. A full store keeps the words met again while the next one fills."""
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
         self.tokenizer, self.pieces, self.characters = tokenizer, tokenizer.model.tokenize, _byte_characters()
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
@@ -61,11 +63,12 @@ class _WordIds(dict):
             return self[lower]
         else:
             ids = [piece.id for piece in self.pieces(word.encode().decode("latin-1").translate(self.characters))]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        found = self._ids(word)
+        found = self.older.pop(word, None) or self._ids(word)
         if len(self) >= _CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = found
         return found
