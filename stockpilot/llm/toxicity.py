@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .words import hashed_texts
@@ -171,14 +172,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     A column already called ``score`` is replaced.
     """
     docs = docs.drop(score)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    schema = T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = _scores(model, batch.column(batch.schema.get_field_index(text)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, score])
 
-    return docs.mapInArrow(run, f"{schema}, `{score}` double")
+    return docs.mapInArrow(run, schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from stockpilot.llm.stored import stored
 
 
 def test_stages_pass_documents_on(spark, odd, tokenizers):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    for name in ("toxicity", "score", "_row", "component_id", "mix_tokens", "mix_place", "others", "none"):
+        docs = docs.withColumn(name, F.col("doc_id"))  # names that stages use themselves
     for name, stage in corpus_pipeline.STAGES:
         result = stored(stage(spark, docs, odd), "stage-test")
         if stage is not corpus_pipeline.write_tokens:
             assert result.columns == docs.columns
             assert result.select("doc_id").subtract(docs.select("doc_id")).count() == 0, name
+            assert result.where("doc_id <> score or doc_id <> _row or doc_id <> mix_tokens or doc_id <> others").count() == 0
             assert result.count() > 0.5 * docs.count(), name
             docs = result
     assert result.count() == docs.count()
