@@ -34,7 +34,7 @@ from .words import mix, text_chunks, word_hashes
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _WORD_ENDS = b" \t" + _PIECE_ENDS
 _LONGEST = 4
-_BUFFER = 1 << 21
+_COUNTED_BYTES, _EDGE_BYTES = 1 << 20, 1 << 21  # text handled at once by each pass
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SALTS = 64
 
@@ -61,11 +61,11 @@ class _Words:
             self.runs.append((mix(run * _STEP + np.roll(self.hashes, -k)), whole & np.roll(followed, 1 - k)))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, _Words]]:
+def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list[str], np.ndarray, _Words]]:
     """``(language of each row, code of each row, words)`` of every chunk."""
     codes: dict[str, int] = {}
     for batch in batches:
-        for row, last, data, begins in text_chunks(batch.column(1)):
+        for row, last, data, begins in text_chunks(batch.column(1), most):
             langs = batch.column(0).slice(row, last - row).to_pylist()
             for lang in set(langs) - codes.keys():
                 codes[lang] = int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little")
@@ -76,21 +76,15 @@ def _slot_counts(bits: int, least: int):
     """Task function: how often runs fall into each slot, by range of slots."""
     shift = np.uint64(64 - bits)
 
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        slots, counts = np.unique(np.concatenate(found), return_counts=True)
+    def counted(words: _Words) -> pa.RecordBatch:
+        slots, counts = np.unique(np.concatenate([run[whole] >> shift for run, whole in words.runs]), return_counts=True)
         rows = [{"part": part, "slots": pack(slots[at], True), "counts": pack(np.minimum(counts[at], least))} for part, at in runs(slots >> np.uint64(RANGE_BITS))]
         return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slots", pa.binary()), ("counts", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for _, _, words in _chunks(batches):
-            found += [run[whole] >> shift for run, whole in words.runs]
-            size += sum(map(len, found[-_LONGEST:]))
-            if size >= _BUFFER:
-                yield counted(found)
-                found, size = [], 0
-        if size:
-            yield counted(found)
+        for _, _, words in _chunks(batches, _COUNTED_BYTES):
+            if len(words.hashes):
+                yield counted(words)
 
     return run
 
@@ -125,7 +119,7 @@ def _runs_of_words(frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = frequent.value.passes
         named = np.zeros(0, np.uint64)
-        for langs, codes, words in _chunks(batches):
+        for langs, codes, words in _chunks(batches, _EDGE_BYTES):
             if not len(words.hashes):
                 continue
             of_row = pa.array(langs)
