@@ -36,7 +36,7 @@ from .packing import pack, runs, unpack
 from .stored import stored
 from .words import hashed_texts, mix, ngram_set
 
-_BUFFER = 1 << 20
+_BUFFER = 1 << 19
 _BLOCKS_AT_ONCE = 32
 _BLOCK_ENTRIES = 1 << 20
 _BLOCK_ROWS = 256

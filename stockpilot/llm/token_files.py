@@ -28,7 +28,7 @@ from .id_codec import decode_ids, encode_ids
 
 BLOCK_IDS = 1 << 20
 END_ID = 2
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 200_000
 # Separators for Python's str.split that are not white space to tokenizers.
 _OTHER_SPLITS = re.compile("[\x1c-\x1f]")
 
