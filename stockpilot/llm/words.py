@@ -138,6 +138,7 @@ def text_chunks(column: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, in
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), "\n")[0].as_py()
         yield row, last, np.frombuffer(joined.encode(), np.uint8), offsets[row : last + 1] - offsets[row] + np.arange(last - row + 1)
         row = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def hashed_texts(column: pa.Array, plain: bool = False) -> Iterator[tuple[int, np.ndarray]]:
@@ -153,6 +154,7 @@ def hashed_texts(column: pa.Array, plain: bool = False) -> Iterator[tuple[int, n
         else:
             yield from _hashed_together(data, offsets, row, last, plain)
         row = last
+    pa.default_memory_pool().release_unused()
 
 
 def _hashed_together(data: np.ndarray, offsets: np.ndarray, row: int, last: int, plain: bool) -> Iterator[tuple[int, np.ndarray]]:
