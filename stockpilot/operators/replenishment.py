@@ -153,8 +153,9 @@ def plan_inputs(positions: DataFrame, forecasts: DataFrame, lead_times: DataFram
     return supplier_terms(kept, lead_times, moqs, policy).join(breaches, list(SERIES), "inner")
 
 
-def decide_orders(inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return _decide(inputs, policy)
+def decide_orders(inputs: DataFrame, policy: Policy = DEFAULT_POLICY, safety: F.Column | None = None) -> DataFrame:
+    """Whether, when and how much to order; ``safety`` replaces the policy's months of safety cover."""
+    return _decide(inputs, policy, safety=safety)
 
 
 def plan_columns(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -161,20 +161,17 @@ def audit_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def audit_quality(standard: DataFrame, enriched: DataFrame) -> DataFrame:
+def audit_quality(set_aside: DataFrame, enriched: DataFrame) -> DataFrame:
     """Quality counts of a cleaning run in one row.
 
-    ``standard`` holds every standard row (with or without sku and date);
-    ``enriched`` is the deduplicated, repaired frame with its audit flags.
+    ``set_aside`` holds the standard rows without sku or date; ``enriched`` is the
+    deduplicated, repaired frame with its audit flags and the ``deliveries`` of each key,
+    so that the rows received need not be read again to count them.
     """
-    bad = F.col("sku").isNull() | (F.col("sku") == "") | F.col("date").isNull()
-    inputs = one_row(
-        standard,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(bad).alias("rows_set_aside"),
-    )
+    aside = one_row(set_aside, F.count(F.lit(1)).alias("rows_set_aside"))
     kept = one_row(
         enriched,
+        F.coalesce(F.sum("deliveries"), F.lit(0)).alias("_placeable"),
         F.count(F.lit(1)).alias("_dedup_rows"),
         F.count_if(F.col("units_missing_before")).alias("missing_units_before"),
         F.count_if(F.col("units_sold").isNull()).alias("missing_units_after"),
@@ -183,10 +180,10 @@ def audit_quality(standard: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("inventory_filled")).alias("missing_inventory_before"),
         F.countDistinct("currency").alias("currencies"),
     )
-    spark = standard.sparkSession
-    return spark.range(1).select(inputs.alias("i"), kept.alias("k")).select("i.*", "k.*").select(
-        "rows_in", "rows_set_aside",
-        (F.col("rows_in") - F.col("rows_set_aside") - F.col("_dedup_rows")).alias("duplicates_removed"),
+    spark = enriched.sparkSession
+    return spark.range(1).select(aside.alias("a"), kept.alias("k")).select("a.*", "k.*").select(
+        (F.col("_placeable") + F.col("rows_set_aside")).alias("rows_in"), "rows_set_aside",
+        (F.col("_placeable") - F.col("_dedup_rows")).alias("duplicates_removed"),
         "missing_units_before", "missing_units_after", "categories_fixed", "bad_categories_after",
         "missing_inventory_before", "currencies",
     )

@@ -87,9 +87,11 @@ def placeable_rows(std: DataFrame) -> DataFrame:
     return std.where(set_aside_reason(std).isNull())
 
 
-def dedup_first(placeable: DataFrame) -> DataFrame:
+def dedup_first(placeable: DataFrame, deliveries: str | None = None) -> DataFrame:
     """Keep the first delivered row per (sku, region, date).
 
+    A column named ``deliveries``, if asked for, says how many rows of the key were delivered.
+
     First means earliest ``received_at``, then smallest ``source_row``; rows tied
     on both are copies. The first row wins even when its units are null. This is
     an aggregation rather than a window so that map-side partial aggregation
@@ -99,11 +101,12 @@ def dedup_first(placeable: DataFrame) -> DataFrame:
     rest = [c for c in STANDARD_COLUMNS if c not in KEY and c not in DELIVERY_ORDER]
     # The struct starts with the delivery order, so its minimum is the first row.
     first = F.min(F.struct(*DELIVERY_ORDER, *rest)).alias("kept")
+    counted = [F.count(F.lit(1)).alias(deliveries)] if deliveries else []
     return (
         placeable.groupBy(*KEY)
-        .agg(first)
-        .select(*[F.col(c) for c in KEY], *[F.col("kept")[c].alias(c) for c in (*DELIVERY_ORDER, *rest)])
-        .select(*STANDARD_COLUMNS)
+        .agg(first, *counted)
+        .select("*", *[F.col("kept")[c].alias(c) for c in (*DELIVERY_ORDER, *rest)])
+        .select(*STANDARD_COLUMNS, *([deliveries] if deliveries else []))
     )
 
 

@@ -3,18 +3,20 @@ feeds) turned into an order plan and its summaries."""
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_POLICY, Policy
 from ..operators import forecast as fc
-from ..operators import outcomes
+from ..operators import outcomes, rebalancing, revision, safety_stock
 from ..operators import replenishment as rp
 from ..session import output_root, run_dir
-from ..sources import new_version, publish, read_table, write_csv
-from .sales_planning import load_run, shared_fact
+from ..sources import new_version, publish, read_feeds, read_table, write_csv
+from .sales_planning import clean, load_run, shared_fact
 
 
 @dataclass(frozen=True)
@@ -177,3 +179,35 @@ def sop_meeting_pack(spark: SparkSession, base_dir: str, out: str | None = None)
 def supplier_order_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Needed orders per supplier lead time and order week, to batch purchase orders."""
     return rp.supplier_order_schedule(plan_from(supplied_inputs(spark, base_dir), ordered=False))
+
+
+def service_level_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with safety stock from forecast uncertainty and lead time, and where that changes urgency."""
+    i = supplied_inputs(spark, base_dir)
+    return safety_stock.service_level_plan(i.positions, i.forecasts, i.lead_times, i.moqs)
+
+
+def stock_rebalancing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock to move between regions before buying more."""
+    return rebalancing.stock_transfers(rp.kept_positions(read_table(spark, base_dir, "inventory_positions")))
+
+
+def plan_known_at(spark: SparkSession, base_dir: str, as_of: dt.date, received_before: dt.datetime | None = None) -> DataFrame:
+    """The plan made on ``as_of`` from the feed rows received before a moment (null: all of them)."""
+    policy = replace(DEFAULT_POLICY, as_of=as_of)
+    feeds = read_feeds(spark, base_dir)
+    if received_before is not None:
+        feeds = {region: feed.where(F.col("received_at") < F.lit(received_before)) for region, feed in feeds.items()}
+    fact = clean(feeds, read_table(spark, base_dir, "fx_rates")).fact.checkpoint()
+    forecasts = fc.demand_forecast_seasonal_index(fact).checkpoint()
+    positions = rp.inventory_position_build(fact, fc.forecast_average(forecasts), policy)
+    return plan_from(PlannerInputs(positions, forecasts, read_table(spark, base_dir, "lead_times"),
+                                   read_table(spark, base_dir, "moqs")), policy, ordered=False)
+
+
+def plan_revision(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_POLICY.as_of) -> DataFrame:
+    """This month's orders against last month's, each plan from the rows received by the end of the month it starts."""
+    month = as_of.replace(day=1)
+    previous = (month - dt.timedelta(days=1)).replace(day=1)
+    cut = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    return revision.plan_changes(plan_known_at(spark, base_dir, previous, cut), plan_known_at(spark, base_dir, as_of))

@@ -112,3 +112,43 @@ REORDER_CALENDAR_SQL = with_plan(
     "SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, count(*) AS orders, "
     "CAST(sum(order_qty) AS BIGINT) AS total_units, coalesce(sum(order_value_usd), 0.0) AS total_value "
     "FROM plan WHERE order_needed GROUP BY 1")
+
+# Moves one unit at a time: the n-th spare unit of a SKU goes to the n-th needed one.
+STOCK_REBALANCING_SQL = with_plan("""
+, balance AS (SELECT *, round(current_inventory - forecast_monthly_avg * 3.0, 6) AS b FROM pos_k),
+spare AS (
+  SELECT sku, region, row_number() OVER (PARTITION BY sku ORDER BY floor(b) DESC, region, i) AS n
+  FROM balance, unnest(range(CAST(greatest(0, floor(b)) AS BIGINT))) AS t(i)),
+needed AS (
+  SELECT sku, region, price_usd, row_number() OVER (PARTITION BY sku ORDER BY ceil(-b) DESC, region, i) AS n
+  FROM balance, unnest(range(CAST(greatest(0, ceil(-b)) AS BIGINT))) AS t(i))
+SELECT s.sku, s.region AS from_region, d.region AS to_region, count(*) AS units,
+  CAST(printf('%.2f', count(*) * any_value(d.price_usd) * CAST(0.4 AS DOUBLE)) AS DOUBLE) AS value_usd
+FROM spare s JOIN needed d ON s.sku = d.sku AND s.n = d.n GROUP BY s.sku, s.region, d.region""")
+
+SERVICE_LEVEL_PLAN_SQL = with_plan("""
+, uncertain AS (
+  SELECT sku, region, avg(((forecast_high - forecast_low) / 2.5632) ** 2) AS variance
+  FROM demand_forecasts GROUP BY sku, region),
+units AS (
+  SELECT d.*, 1.6449 * sqrt(variance * lead_time_weeks / 4) AS safety_units
+  FROM decided d JOIN uncertain u ON d.sku = u.sku AND d.region = u.region),
+months AS (
+  SELECT *, CASE WHEN forecast_monthly_avg > 0 THEN safety_units / forecast_monthly_avg ELSE 0 END AS safety_months FROM units),
+below AS (
+  SELECT m.sku, m.region, min(p.date) FILTER (p.cover_after < m.safety_months) AS below_own
+  FROM months m JOIN proj p ON m.sku = p.sku AND m.region = p.region GROUP BY m.sku, m.region),
+timed AS (
+  SELECT m.*, cover < 3.0 OR below_own IS NOT NULL AS own_needed,
+    CAST(CASE WHEN cover < 3.0 OR below_own IS NOT NULL THEN coalesce(below_own, DATE '2024-12-01')
+         ELSE DATE '2024-12-01' + CAST(trunc((cover - safety_months) * 30) AS INTEGER) END - lead_days AS DATE) AS own_date,
+    CASE WHEN raw_qty > 0 THEN CAST(ceil(raw_qty / moq) * moq AS BIGINT)
+         WHEN cover < 3.0 OR below_own IS NOT NULL THEN CAST(moq AS BIGINT) ELSE 0 END AS own_qty
+  FROM months m JOIN below b ON m.sku = b.sku AND m.region = b.region)
+SELECT sku, region, safety_units, safety_months, own_needed AS order_needed,
+  CASE WHEN NOT own_needed THEN 'Planned' WHEN own_date < DATE '2024-12-01' THEN 'OVERDUE'
+       WHEN own_date <= DATE '2024-12-08' THEN 'This Week' WHEN own_date <= DATE '2024-12-31' THEN 'This Month'
+       ELSE 'Upcoming' END AS urgency,
+  urgency AS fixed_urgency, own_date AS order_date, own_qty AS order_qty,
+  CAST(printf('%.2f', own_qty * price_usd * CAST(0.4 AS DOUBLE)) AS DOUBLE) AS order_value_usd
+FROM timed""")

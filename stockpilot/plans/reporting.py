@@ -79,14 +79,14 @@ def audit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     run = load_run(spark, base_dir)
-    return reports.audit_quality(run.standard, run.enriched)
+    return reports.audit_quality(run.set_aside, run.enriched)
 
 
 def quality_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     run = load_run(spark, base_dir).materialized()
     return reports.quality_audit_report(
         reports.audit_totals(run.fact),
-        reports.audit_quality(run.standard, run.enriched),
+        reports.audit_quality(run.set_aside, run.enriched),
         reports.risk_distribution(run.fact),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import FEEDS, RiskBands
 from ..functions import calendar_columns
-from ..operators import cleaning, metrics, reports
+from ..operators import cells, cleaning, metrics, reports
 from ..operators.standardise import (dedup_first, dropped_duplicates, placeable_rows,
                                      rows_set_aside, standard_rows, standardise)
 from ..operators.standardise import workbook_row_accounting as account_rows
@@ -30,10 +30,8 @@ from ..sources import publish, read_feeds, read_table
 class CleaningRun:
     """The lazily defined frames of one cleaning run."""
 
-    standard: DataFrame
     set_aside: DataFrame
     placeable: DataFrame
-    dedup: DataFrame
     enriched: DataFrame
 
     @property
@@ -47,8 +45,7 @@ class CleaningRun:
         subquery, forecasts plus positions, several audits) then compute the
         cleaning once instead of once per branch.
         """
-        return CleaningRun(self.standard, self.set_aside, self.placeable, self.dedup,
-                           self.enriched.checkpoint(eager=True))
+        return CleaningRun(self.set_aside, self.placeable, self.enriched.checkpoint(eager=True))
 
 
 def enrich(dedup: DataFrame, rates: DataFrame, bands: RiskBands = RiskBands()) -> DataFrame:
@@ -75,8 +72,8 @@ def fact_columns(enriched: DataFrame, with_fx: bool = True) -> DataFrame:
 def clean(feeds: dict[str, DataFrame], rates: DataFrame, bands: RiskBands = RiskBands()) -> CleaningRun:
     std = standard_rows(feeds)
     placeable = placeable_rows(std)
-    dedup = dedup_first(placeable)
-    return CleaningRun(std, rows_set_aside(std), placeable, dedup, enrich(dedup, rates, bands))
+    dedup = dedup_first(placeable, "deliveries")
+    return CleaningRun(rows_set_aside(std), placeable, enrich(dedup, rates, bands))
 
 
 def load_run(spark: SparkSession, base_dir: str) -> CleaningRun:
@@ -204,19 +201,32 @@ def coverage_and_risk(spark: SparkSession, base_dir: str) -> DataFrame:
         "sku", "region", "date", "inventory_coverage_months", "inventory_risk")
 
 
-def sales_planning_build(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """The 20-column fact table, one row per SKU, region and period.
+def store_run(run: CleaningRun, out: str) -> DataFrame:
+    """Replace ``sales_planning``, ``rows_set_aside`` and ``audit_quality`` under ``out``;
+    the stored fact table.
 
-    Replaces the stored tables ``sales_planning``, ``rows_set_aside`` and
-    ``audit_quality`` under ``out``; the cleaning runs once for all of them.
+    The feeds are read twice, for the fact rows and for the rows set aside; the audit
+    counts what the two have stored.
     """
-    out = out or output_root(spark, base_dir)
-    run = load_run(spark, base_dir).materialized()
-    publish(run.set_aside, out, "rows_set_aside")
-    publish(reports.audit_quality(run.standard, run.enriched), out, "audit_quality")
+    run = run.materialized()
+    set_aside = publish(run.set_aside, out, "rows_set_aside")
+    publish(reports.audit_quality(set_aside, run.enriched), out, "audit_quality")
     return publish(run.fact, out, "sales_planning")
 
 
+def sales_planning_build(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The 20-column fact table, one row per SKU, region and period, stored with its
+    quarantine and audit under ``out``."""
+    return store_run(load_run(spark, base_dir), out or output_root(spark, base_dir))
+
+
+def unreadable_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbook cells whose content can't be read, with what replaced it, for the regional teams to correct."""
+    feeds = read_feeds(spark, base_dir)
+    kept = cleaning.partition_by_sku(dedup_first(placeable_rows(standard_rows(feeds))))
+    return cells.with_fills(cells.unreadable_cells(feeds), cleaning.impute_inventory(cleaning.impute_units(kept)))
+
+
 def sales_planning_alt_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 19-column variant with colour-prefixed risk labels."""
     return sales_planning_alt(load_run(spark, base_dir).enriched)

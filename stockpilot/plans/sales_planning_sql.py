@@ -207,3 +207,30 @@ FROM (SELECT region, source_file, 'received' AS fate FROM ({STANDARD_FEED_UNION_
   UNION ALL SELECT region, source_file, 'aside' FROM ({ROWS_SET_ASIDE_SQL})
   UNION ALL SELECT region, source_file, kind FROM ({DROPPED_DUPLICATES_SQL}))
 GROUP BY region, source_file"""
+
+
+def _unread(table: str, region: str, sku: str, date: str, headers: dict[str, str]) -> str:
+    """Cells of one feed that hold text which is no date or number."""
+    readers = {"date": date} | {field: _num(header) for field, header in headers.items() if field != "date"}
+    return " UNION ".join(
+        f"SELECT '{region}' AS region, source_file, source_row, '{field}' AS field, '{header}' AS header, {header} AS cell, "
+        f"{_strip(sku)} AS sku FROM {table} WHERE {_strip(header)} <> '' AND {readers[field]} IS NULL"
+        for field, header in headers.items())
+
+
+_UNREAD = " UNION ALL ".join([
+    _unread("feed_australia", "Australia", "SKU_Code", _iso("Month"), {
+        "date": "Month", "units_sold": "Units_Sold", "local_price": "RRP", "local_revenue": "Revenue_AUD",
+        "current_inventory": "Stock_on_Hand"}),
+    _unread("feed_europe", "Europe", "Item_Number", _dmy("Reporting_Period"), {
+        "date": "Reporting_Period", "units_sold": "Qty_Sold", "local_price": "Price_EUR",
+        "local_revenue": "Net_Sales_EUR", "current_inventory": "Inventory_Units"}),
+    _unread("feed_usa", "USA", "product_id", _iso("period"), {
+        "date": "period", "units_sold": "quantity", "local_price": "list_price_usd",
+        "local_revenue": "net_revenue_usd", "current_inventory": "on_hand_units"}),
+])
+UNREADABLE_CELLS_SQL = with_fact(f"""
+, unread AS (SELECT * FROM ({_UNREAD}))
+SELECT u.region, u.source_file, u.source_row, u.field, u.header, u.cell, u.sku,
+  CASE u.field WHEN 'units_sold' THEN CAST(f.units_int AS DOUBLE) WHEN 'current_inventory' THEN f.inv_filled END AS filled_with
+FROM unread u LEFT JOIN filled f ON u.region = f.region AND u.source_file = f.source_file AND u.source_row = f.source_row""")
