@@ -26,7 +26,7 @@ from ..session import run_dir
 from ..sources.tables import read_table
 from .id_codec import decode_ids, encode_ids
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 END_ID = 2
 _CACHED_WORDS = 200_000
 # Separators for Python's str.split that are not white space to tokenizers.
@@ -138,6 +138,7 @@ def _coded(path: str, word_by_word: bool, end: int):
                     keys, parts, size, block = [], [], 0, block + 1
         if keys:
             yield closed()
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     return run
 
@@ -173,6 +174,7 @@ def _decoded(summary: bool):
                     [pa.repeat(shard, n), pa.repeat(block, n), keys.values, pa.array(stops - sizes), lengths.values, last],
                     names=["shard", "block", "key", "offset", "n_tokens", "ids_crc32" if summary else "ids"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return run
 
