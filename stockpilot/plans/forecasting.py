@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forecast as fc
 from ..operators import new_products as short_series
+from ..operators.reconciliation import reconcile_with_categories
 from .sales_planning import load_run, shared_fact
 
 
@@ -38,6 +39,11 @@ def new_product_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return short_series.new_product_forecast(shared_fact(spark, base_dir))
 
 
+def category_forecast_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series forecasts adjusted to add up to the forecast of their region's category."""
+    return reconcile_with_categories(shared_fact(spark, base_dir))
+
+
 def forecast_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.forecast_run_status(_fact(spark, base_dir))
 

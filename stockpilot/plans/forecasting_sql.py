@@ -113,3 +113,19 @@ ahead AS (SELECT sku, region, label.p AS product_name, label.c AS category, leve
   FROM short JOIN level USING (sku, region), range(1, 7) r(m))
 SELECT sku, region, product_name, category, date,
   CAST(round_even(round(level * i, 6), 0) AS BIGINT) AS forecast_units FROM (SELECT *, {_INDEX} AS i FROM ahead t)"""
+
+_CATEGORY_TOTALS = "(SELECT label, date, sum(forecast_units) AS total, count(*) AS members FROM fc GROUP BY ALL)"
+CATEGORY_FORECAST_RECONCILIATION_SQL = f"""{_BASE},
+fc AS MATERIALIZED (SELECT f.*, concat_ws('/', region, f.category) AS label FROM {_FORECAST} f JOIN fc_series s USING (sku, region)
+  WHERE date_trunc('month', s.last_date) = (SELECT date_trunc('month', max(date)) FROM fact)),
+months AS (SELECT label, date_trunc('month', ds) AS date, sum(y) AS y
+  FROM hist JOIN (SELECT DISTINCT sku, region, label FROM fc) USING (sku, region) GROUP BY ALL),
+{_fit('cat', 'months', 'label')},
+planned AS (SELECT g.*, CAST(coalesce(p.forecast_units, g.total) AS BIGINT) AS group_units
+  FROM {_CATEGORY_TOTALS} g LEFT JOIN {_predict('cat', _CATEGORY_TOTALS, 'label')} p USING (label, date)),
+weighed AS (SELECT fc.*, group_units, CAST(group_units AS HUGEINT) * CASE WHEN total > 0 THEN forecast_units ELSE 1 END AS product,
+  CASE WHEN total > 0 THEN total ELSE members END AS weights FROM fc JOIN planned USING (label, date))
+SELECT sku, region, category, date, forecast_units, group_units, CAST(product // weights + CASE WHEN
+  row_number() OVER (PARTITION BY label, date ORDER BY product % weights DESC, sku)
+  <= group_units - sum(product // weights) OVER (PARTITION BY label, date) THEN 1 ELSE 0 END AS BIGINT) AS reconciled_units
+FROM weighed"""
