@@ -153,11 +153,12 @@ def _runs_of_words(frequent):
 
 
 def _counts_from_flow(edges: DataFrame, least: int) -> DataFrame:
-    """``(words, n)`` of every run of up to four words that reaches the least count."""
+    """``(words, n)`` of every run of up to four words that reaches the least count; each edge comes once."""
     columns = ["w1", "w2", "w3", "w4"]
     found, level = [], edges
     for k in range(_LONGEST, 0, -1):
-        level = level.groupBy(*columns[:k]).agg(F.sum("n").alias("n"))
+        if k < _LONGEST:
+            level = level.groupBy(*columns[:k]).agg(F.sum("n").alias("n"))
         found.append(level.where((F.col("n") >= least) & (F.col(columns[k - 1]) != 0)).select(F.array(*columns[:k]).alias("words"), "n"))
     out = found[0]
     for more in found[1:]:
@@ -207,7 +208,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least))
-    found = stored(texts.mapInArrow(_runs_of_words(frequent), RUN_SCHEMA), "phrase-edges")
+    found = texts.mapInArrow(_runs_of_words(frequent), RUN_SCHEMA)
+    found = stored(found.groupBy("w1", "w2", "w3", "w4", "lang", "word").agg(F.sum("n").alias("n")), "phrase-edges")
     counts = stored(_counts_from_flow(found.where("lang is null"), least), "phrase-counts")
     names = found.where("word is not null").groupBy("w1").agg(F.min("word").alias("word"), F.min("lang").alias("lang"))
     totals = found.where("lang is not null and word is null").groupBy("lang").agg(F.sum("n").alias("n"))
