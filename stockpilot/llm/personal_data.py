@@ -35,7 +35,6 @@ _DIGITS = re.compile(r"[0-9]")
 _NO_LETTER = r"[0-9]|[^\x00-\x7F\p{L}\p{M}]"  # what separates words beside ASCII punctuation
 _LEAST_LETTERS = 3
 _SLOTS = 1 << 24
-_LISTED = 100
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -180,14 +179,13 @@ def revealing_terms(found: DataFrame, texts: DataFrame, text: str, least_share:
     an entity have met where both stand in one text, however far apart. They must meet
     in ``least_texts`` different texts, so that copies of one text prove nothing; a kind
     of entity must be met with as many different entities. Their share is weighed against
-    the word's occurrences in all ``texts``. A text that lists more than ``_LISTED``
-    repeated entities tells of their kinds alone, not which one a word belongs to.
+    the word's occurrences in all ``texts``.
     """
     holding = found.where(F.size("entities") > 0).groupBy("code").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("marks").alias("marks"), F.first("words").alias("words"))
     holding = stored(holding, "disclosing-texts")
     named = holding.select("code", "copies", F.explode("entities").alias("entity"))
     holders = named.groupBy("entity").agg(F.sum("copies").alias("holders"), F.count("*").alias("texts")).where(F.col("texts") >= least_texts).drop("texts")
-    repeated = salted_join(named.drop("copies"), holders, "entity", "inner").groupBy("code").agg(F.collect_list(F.struct("entity", "holders")).alias("entities")).where(F.size("entities") <= _LISTED)
+    repeated = salted_join(named.drop("copies"), holders, "entity", "inner").groupBy("code").agg(F.collect_list(F.struct("entity", "holders")).alias("entities"))
     pairs = holding.drop("entities").join(repeated, "code").select("copies", "words", F.explode("entities").alias("e")).select("copies", "e.*", F.explode("words").alias("word"))
     met = pairs.groupBy("entity", "holders", "word").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
     marked = holding.select("copies", "words", F.explode("marks").alias("mark")).select("copies", "words", F.substring("mark", 1, 1).alias("entity"), F.xxhash64("mark").alias("mark"))

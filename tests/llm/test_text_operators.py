@@ -194,6 +194,14 @@ def test_revealing_words_are_found_far_from_the_address_and_without_it(spark):
     assert not any(terms[i] for i in terms if i >= 20)
 
 
+def test_a_long_list_of_addresses_is_revealed_too(spark):
+    # Address lists made up for this test.
+    listed = " ".join(f"u{i}@mail.test" for i in range(130))
+    rows = [(i, f"Distribution Zyxwick {prose(3)} {listed}") for i in range(4)] + [(9, "Zyxwick")] + [(100 + i, prose(60)) for i in range(200)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert [(s.kind, s.start, s.end) for s in found.where("doc_id = 9").first().spans] == [(4, 0, 7)]
+
+
 def test_words_that_tell_of_some_address_match_a_plain_count(spark):
     # Texts and addresses made up for this test: each address stands in one text only.
     rng = random.Random(6)
