@@ -60,3 +60,7 @@ def test_hot_key_is_deduplicated_exactly(spark):
     assert dropped.count() == 200_000 - 1
     kinds = {r.kind: r["count"] for r in dropped.groupBy("kind").count().collect()}
     assert kinds == {"reloaded": 199, "exact_copy": 200_000 - 200}
+
+
+def test_row_accounts_read_each_feed_once(spark, sf001):
+    assert _plan(sales_planning.workbook_row_accounting(spark, sf001)).count("FileScan parquet") == 3
