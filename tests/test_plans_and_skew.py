@@ -62,5 +62,6 @@ def test_hot_key_is_deduplicated_exactly(spark):
     assert kinds == {"reloaded": 199, "exact_copy": 200_000 - 200}
 
 
-def test_row_accounts_read_each_feed_once(spark, sf001):
-    assert _plan(sales_planning.workbook_row_accounting(spark, sf001)).count("FileScan parquet") == 3
+def test_duplicates_and_row_accounts_read_each_feed_once(spark, sf001):
+    for job in (sales_planning.dropped_duplicates_job, sales_planning.workbook_row_accounting):
+        assert _plan(job(spark, sf001)).count("FileScan parquet") == 3, job.__name__
