@@ -65,3 +65,9 @@ def test_hot_key_is_deduplicated_exactly(spark):
 def test_duplicates_and_row_accounts_read_each_feed_once(spark, sf001):
     for job in (sales_planning.dropped_duplicates_job, sales_planning.workbook_row_accounting):
         assert _plan(job(spark, sf001)).count("FileScan parquet") == 3, job.__name__
+
+
+def test_fact_build_takes_each_vote_and_earlier_month_once(spark, sf001):
+    plan = _plan(_fact(spark, sf001))
+    assert plan.count("mode(") == 1
+    assert plan.count("lag(") == 1
