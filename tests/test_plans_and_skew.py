@@ -71,3 +71,7 @@ def test_fact_build_takes_each_vote_and_earlier_month_once(spark, sf001):
     plan = _plan(_fact(spark, sf001))
     assert plan.count("mode(") == 1
     assert plan.count("lag(") == 1
+
+
+def test_shared_fact_is_stored_as_columns(spark, sf001):
+    assert "FileScan parquet" in _plan(sales_planning.shared_fact(spark, sf001))
