@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockpilot.operators.cleaning import partition_by_sku
 from stockpilot.operators.standardise import dedup_first, dropped_duplicates
 from stockpilot.plans import forecasting, replenishment, reporting, sales_planning
 
@@ -75,3 +76,14 @@ def test_fact_build_takes_each_vote_and_earlier_month_once(spark, sf001):
 
 def test_shared_fact_is_stored_as_columns(spark, sf001):
     assert "FileScan parquet" in _plan(sales_planning.shared_fact(spark, sf001))
+
+
+def test_rolling_backtest_adds_no_shuffle_to_the_fact_build(spark, sf001):
+    plan = _plan(forecasting.forecast_rolling_origin_backtest(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_many_rows_are_dealt_to_parts_of_limited_size(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("sku"))
+    assert partition_by_sku(rows, rows=10_000_000).rdd.getNumPartitions() == 40
+    assert "REPARTITION_BY_COL" in _plan(partition_by_sku(rows, rows=1000))
