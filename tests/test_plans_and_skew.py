@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockpilot.operators import cleaning
 from stockpilot.operators.cleaning import partition_by_sku
 from stockpilot.operators.standardise import dedup_first, dropped_duplicates
 from stockpilot.plans import forecasting, replenishment, reporting, sales_planning
@@ -87,3 +88,10 @@ def test_many_rows_are_dealt_to_parts_of_limited_size(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("sku"))
     assert partition_by_sku(rows, rows=10_000_000).rdd.getNumPartitions() == 40
     assert "REPARTITION_BY_COL" in _plan(partition_by_sku(rows, rows=1000))
+
+
+def test_readers_of_the_stored_fact_table_get_parts_of_limited_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cleaning, "_ROWS_A_PART", 100)
+    plan = _plan(forecasting.forecast_dashboard_feed(spark, sf001))
+    assert "REPARTITION_BY_NUM" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
