@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from stockpilot.operators import cleaning
 from stockpilot.operators.cleaning import partition_by_sku
-from stockpilot.operators.standardise import dedup_first, dropped_duplicates
+from stockpilot.operators.standardise import dedup_first, dropped_duplicates, placeable_rows, standard_rows
 from stockpilot.plans import forecasting, replenishment, reporting, sales_planning
+from stockpilot.plans.sales_planning import enrich
+from stockpilot.sources import read_feeds, read_table
+from stockpilot.streaming import fact_store
 
 
 def _plan(df) -> str:
@@ -95,3 +98,17 @@ def test_readers_of_the_stored_fact_table_get_parts_of_limited_size(spark, sf001
     plan = _plan(forecasting.forecast_dashboard_feed(spark, sf001))
     assert "REPARTITION_BY_NUM" in plan
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_a_merge_sizes_parts_by_the_rows_delivered(spark, sf001, monkeypatch, tmp_path):
+    sizes = []
+
+    def sized(first, rates, rows=None):
+        sizes.append(rows)
+        return enrich(first, rates, rows=rows)
+
+    monkeypatch.setattr(fact_store, "enrich", sized)
+    rows = placeable_rows(standard_rows(read_feeds(spark, sf001)))
+    store = fact_store.FactStore(spark, str(tmp_path), read_table(spark, sf001, "fx_rates"), buckets=2)
+    store.merge(rows, "all")
+    assert sizes == [rows.count()]
