@@ -212,3 +212,12 @@ def test_trend_season_size_bounds_the_terms():
     assert len(trend_season.TrendSeasonModel().fit(days, demand).changepoints) == 25
     flat = trend_season.TrendSeasonModel(trend_season.ModelSize(changepoints=2, fourier_order=0)).fit(days, demand)
     assert len(flat.changepoints) == 2 and flat.order == 0
+
+
+def test_series_of_equal_length_are_fitted_together_as_if_alone():
+    days = np.arange(30) * 30.4375 + np.array([[0.0], [9.0], [400.0]])
+    demand = np.array([[100.0], [5.0], [0.0]]) * (1 + 0.2 * np.sin(2 * np.pi * days / 365.25))
+    together = trend_season.TrendSeasonModel().fit(days, demand).predict(days[:, -6:] + 183)
+    for i in range(3):
+        alone = trend_season.TrendSeasonModel().fit(days[i], demand[i]).predict(days[i, -6:] + 183)
+        assert np.allclose(together[0][i], alone[0]) and np.allclose(together[1][i], alone[1])
