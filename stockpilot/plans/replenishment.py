@@ -19,6 +19,9 @@ from ..session import output_root, run_dir, stored_once
 from ..sources import new_version, publish, read_feeds, read_table, write_csv
 from .sales_planning import clean_stored, load_run, shared_fact, stored_fact
 
+# The fact columns that forecasts and positions are made from.
+PLANNING_COLUMNS = (*fc.HISTORY_COLUMNS, "price_usd", "current_inventory")
+
 
 @dataclass(frozen=True)
 class PlannerInputs:
@@ -127,7 +130,7 @@ def planner_input_validation(spark: SparkSession, base_dir: str, out: str | None
 
 
 def inventory_position_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = shared_fact(spark, base_dir)
+    fact = shared_fact(spark, base_dir, PLANNING_COLUMNS)
     return rp.inventory_position_build(fact, fc.forecast_average(fc.demand_forecast_seasonal_index(fact)))
 
 
@@ -200,7 +203,7 @@ def plan_known_at(spark: SparkSession, base_dir: str, as_of: dt.date, received_b
     feeds = read_feeds(spark, base_dir)
     if received_before is not None:
         feeds = {region: feed.where(F.col("received_at") < F.lit(received_before)) for region, feed in feeds.items()}
-    fact = stored_fact(clean_stored(feeds, read_table(spark, base_dir, "fx_rates")).fact)
+    fact = stored_fact(clean_stored(feeds, read_table(spark, base_dir, "fx_rates")).fact.select(*PLANNING_COLUMNS))
     forecasts = stored_once(fc.demand_forecast_seasonal_index(fact), "forecasts")
     positions = rp.inventory_position_build(fact, fc.forecast_average(forecasts), policy)
     return plan_from(PlannerInputs(positions, forecasts, read_table(spark, base_dir, "lead_times"),

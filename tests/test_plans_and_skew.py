@@ -82,6 +82,12 @@ def test_shared_fact_is_stored_as_columns(spark, sf001):
     assert "FileScan parquet" in _plan(sales_planning.shared_fact(spark, sf001))
 
 
+def test_shared_fact_stores_only_the_columns_a_job_reads(spark, sf001):
+    columns = ("sku", "date", "units_sold")
+    fact = sales_planning.shared_fact(spark, sf001, columns)
+    assert fact.columns == list(columns) and spark.read.parquet(*fact.inputFiles()).columns == list(columns)
+
+
 def test_rolling_backtest_adds_no_shuffle_to_the_fact_build(spark, sf001):
     plan = _plan(forecasting.forecast_rolling_origin_backtest(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2
